@@ -10,9 +10,8 @@ from cinder.functions import tenths_c_to_f, to_cents
 
 def people_in_age_range(people: DataFrame, lo: int = 13, hi: int = 19) -> DataFrame:
     """Every row with ``lo <= age <= hi``, both bounds included; NULL ages are excluded. Expressed in SQL."""
-    people.createOrReplaceTempView("people_in_age_range_input")
     return people.sparkSession.sql(
-        "SELECT * FROM people_in_age_range_input WHERE age BETWEEN :lo AND :hi", args={"lo": lo, "hi": hi})
+        "SELECT * FROM {people} WHERE age BETWEEN :lo AND :hi", args={"lo": lo, "hi": hi}, people=people)
 
 
 def count_by_age(people: DataFrame) -> DataFrame:
