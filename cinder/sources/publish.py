@@ -107,3 +107,24 @@ def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") ->
     out = fs.create(_jpath(spark, f"{folder.rstrip('/')}/{name}"), True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def write_atomic(spark: SparkSession, final_path: str, write: Callable[[str], None]) -> bool:
+    """Run ``write(staging_folder)`` and rename the folder to ``final_path``.
+
+    Returns False without writing if ``final_path`` already exists, which makes a rerun of a completed step a no-op.
+    The staging folder sits beside the target under a hidden name, so an interrupted write is never visible.
+    """
+    final_path = final_path.rstrip("/")
+    fs, target = _fs(spark, final_path)
+    if fs.exists(target):
+        return False
+    parent, name = final_path.rsplit("/", 1)
+    fs.mkdirs(_jpath(spark, parent))
+    staging = f"{parent}/{STAGING_PREFIX}{name}-{uuid.uuid4().hex}"
+    write(staging)
+    if fs.exists(target):
+        return False
+    if not fs.rename(_jpath(spark, staging), target):
+        raise RuntimeError(f"could not move {staging} to {final_path}")
+    return True
