@@ -80,12 +80,15 @@ def breadth_first(spark: SparkSession, edge_counts: DataFrame, source: int, stor
     while not store.is_done():
         r = store.last()
         frontier = store.read(r, "frontier")
-        reached = target is not None and r > 0 and frontier.where(F.col("node_id") == target).limit(1).count() > 0
+        is_target = (F.col("node_id") == F.lit(target)) if target is not None else F.lit(False)
+        summary = frontier.agg(F.count(F.lit(1)).alias("size"),
+                               F.coalesce(F.max(is_target.cast("int")), F.lit(0)).alias("hit")).first()
+        size = int(summary["size"])
+        reached = r > 0 and summary["hit"] == 1
         same_ends = target is not None and r == 0 and int(source) == int(target)
         if reached or same_ends or (max_depth is not None and r >= max_depth):
             store.mark_done()
             break
-        size = frontier.count()
         if size == 0:
             store.mark_done()
             break
