@@ -67,50 +67,55 @@ def breadth_first(spark: SparkSession, edge_counts: DataFrame, source: int, stor
     """Level-synchronous search from ``source`` along directed edges (src, dst, n_listed).
 
     Round r expands the nodes first reached at distance r-1: it follows their edges, drops nodes already reached, and
-    writes the new frontier with its statistics to round r of ``store``. The search ends when a round reaches
-    ``target``, when a round adds no node, or at ``max_depth``. Rerunning with the same store resumes after the last
-    complete round. Only scalars (a frontier count) travel to the Spark driver per round.
+    writes the new frontier to round r of ``store``. The search ends when a round reaches ``target``, when a round
+    adds no node, or at ``max_depth``. Rerunning with the same store resumes after the last complete round. Per round
+    only two numbers (frontier size, target reached) travel to the Spark driver.
     """
     edges = edge_counts.select("src", "dst", "n_listed")
     if store.last() is None:
-        start = spark.createDataFrame([(int(source), 0)], "node_id BIGINT, distance INT")
-        empty = spark.createDataFrame([], "round_no INT, frontier_size BIGINT, edges_followed BIGINT, "
-                                          "target_hits BIGINT")
-        store.write(0, {"frontier": start, "progress": empty})
+        store.write(0, {"frontier": spark.createDataFrame([(int(source), 0)], "node_id BIGINT, distance INT")})
     while not store.is_done():
         r = store.last()
         frontier = store.read(r, "frontier")
         is_target = (F.col("node_id") == F.lit(target)) if target is not None else F.lit(False)
         summary = frontier.agg(F.count(F.lit(1)).alias("size"),
                                F.coalesce(F.max(is_target.cast("int")), F.lit(0)).alias("hit")).first()
-        size = int(summary["size"])
         reached = r > 0 and summary["hit"] == 1
         same_ends = target is not None and r == 0 and int(source) == int(target)
-        if reached or same_ends or (max_depth is not None and r >= max_depth):
-            store.mark_done()
-            break
-        if size == 0:
+        if reached or same_ends or summary["size"] == 0 or (max_depth is not None and r >= max_depth):
             store.mark_done()
             break
         visited = store.read_rounds("frontier", list(range(r + 1))).select("node_id")
         step = frontier.select("node_id").join(edges, F.col("node_id") == F.col("src"))
-        hits = F.col("dst") == F.lit(target) if target is not None else F.lit(False)
-        stats = step.agg(F.coalesce(F.sum("n_listed"), F.lit(0)).cast("bigint").alias("edges_followed"),
-                         F.coalesce(F.sum(F.when(hits, F.col("n_listed"))), F.lit(0)).cast("bigint")
-                         .alias("target_hits"))
-        progress = stats.select(F.lit(r + 1).cast("int").alias("round_no"),
-                                F.lit(size).cast("bigint").alias("frontier_size"), "edges_followed", "target_hits")
         nxt = (step.select(F.col("dst").alias("node_id")).distinct()
                .join(visited, "node_id", "left_anti")
                .select("node_id", F.lit(r + 1).cast("int").alias("distance")))
-        store.write(r + 1, {"frontier": nxt, "progress": progress})
+        store.write(r + 1, {"frontier": nxt})
     rounds = store.completed()
     distances = store.read_rounds("frontier", rounds)
-    progress = store.read_rounds("progress", rounds)
-    reached = False
-    if target is not None:
-        reached = distances.where(F.col("node_id") == target).limit(1).count() > 0
-    return SearchResult(distances, progress, reached)
+    return SearchResult(distances, search_progress(distances, edges, rounds[-1], target, source),
+                        target is not None and distances.where(F.col("node_id") == target).limit(1).count() > 0)
+
+
+def search_progress(distances: DataFrame, edges: DataFrame, last_round: int, target: int | None,
+                    source: int) -> DataFrame:
+    """(round_no, frontier_size, edges_followed, target_hits) of the rounds a search ran.
+
+    Round r expanded the nodes at distance r - 1, so the rounds run are 1..last_round unless the search stopped at
+    once because source and target are the same.
+    """
+    if target is not None and int(source) == int(target):
+        last_round = 0
+    expanded = distances.where(F.col("distance") < last_round)
+    sizes = expanded.groupBy("distance").agg(F.count(F.lit(1)).alias("frontier_size"))
+    hits = F.col("dst") == F.lit(target) if target is not None else F.lit(False)
+    work = expanded.join(edges, F.col("node_id") == F.col("src")).groupBy("distance").agg(
+        F.sum("n_listed").alias("edges_followed"), F.sum(F.when(hits, F.col("n_listed"))).alias("target_hits"))
+    joined = sizes.join(work, "distance", "left")
+    return joined.select((F.col("distance") + 1).cast("int").alias("round_no"),
+                         F.col("frontier_size").cast("bigint").alias("frontier_size"),
+                         F.coalesce("edges_followed", F.lit(0)).cast("bigint").alias("edges_followed"),
+                         F.coalesce("target_hits", F.lit(0)).cast("bigint").alias("target_hits"))
 
 
 def undirected_edges(edge_counts: DataFrame) -> DataFrame:
@@ -158,7 +163,7 @@ def connected_components(spark: SparkSession, edge_counts: DataFrame, nodes: Dat
         if r % 2 == 1:
             before = store.read(r - 1, "edges") if r >= 1 else e
             after = store.read(r + 1, "edges")
-            changed = after.exceptAll(before).limit(1).count() + before.exceptAll(after).limit(1).count()
+            changed = after.exceptAll(before).unionByName(before.exceptAll(after)).limit(1).count()
             if changed == 0:
                 store.mark_done()
     final = store.read(store.last(), "edges")

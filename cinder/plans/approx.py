@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinder.operators import approx as ops
-from cinder.sources.tables import read_table
+from cinder.sources.tables import read_table, spread
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,4 +20,4 @@ def approx_station_median_tmin(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_top_words(spark: SparkSession, tables_dir: str, error: float = 0.001) -> DataFrame:
     """Frequent words of the book with overestimated counts, at most error * N too high."""
-    return ops.approx_top_words(read_table(spark, tables_dir, "book_lines"), error)
+    return ops.approx_top_words(spread(read_table(spark, tables_dir, "book_lines")), error)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinder.operators import graph as ops
 from cinder.sources import lines, publish
 from cinder.sources.rounds import RoundStore, input_fingerprint
-from cinder.sources.tables import read_table, table_path
+from cinder.sources.tables import read_table, spread, table_path
 from cinder.session import job_dir
 
 _TOKENS = r"regexp_extract_all(line, '[^ \t]+')"
@@ -65,7 +65,7 @@ EXPAND_FRONTIER_SQL = f"""
 
 
 def adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines.adjacency(read_table(spark, tables_dir, "graph_lines"))
+    return lines.adjacency(spread(read_table(spark, tables_dir, "graph_lines")))
 
 
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:

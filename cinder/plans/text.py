@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinder.operators import text as ops
-from cinder.sources.tables import read_table
+from cinder.sources.tables import read_table, spread
 
 _WORDS = r"regexp_extract_all(lower(value), '[\p{L}\p{N}_]+')"
 
@@ -40,19 +40,19 @@ def load_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_no, word) per word occurrence."""
-    return ops.tokenize(book_lines(spark, tables_dir))
+    return ops.tokenize(spread(book_lines(spark, tables_dir)))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences per word, rarest first."""
-    return ops.word_counts(book_lines(spark, tables_dir))
+    return ops.word_counts(spread(book_lines(spark, tables_dir)))
 
 
 def ascii_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with printable ASCII labels; words that strip to nothing are dropped."""
-    return ops.ascii_word_report(ops.word_counts(book_lines(spark, tables_dir)))
+    return ops.ascii_word_report(ops.word_counts(spread(book_lines(spark, tables_dir))))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent words."""
-    return ops.top_words(ops.word_counts(book_lines(spark, tables_dir)), k)
+    return ops.top_words(ops.word_counts(spread(book_lines(spark, tables_dir))), k)

@@ -62,3 +62,15 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     expected = expected_schema(name)
     require_schema(df.schema, expected, name)
     return df.select(*[f.name for f in expected.fields])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` across the cluster's cores when its scan yields fewer splits than there are cores.
+
+    Meant for per-row-heavy work (regex tokenising) over a small, unsplittable file; a large input already has at
+    least as many splits as cores, and is returned unchanged without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
