@@ -20,3 +20,9 @@ def holdout_item_knn_rmse(spark: SparkSession, tables_dir: str, k: int = 20, min
     """RMSE of neighbourhood predictions on each user's first ten ratings, trained on the rest."""
     split = splits.holdout_split(ratings_table(spark, tables_dir), 1, 10, max_test)
     return ops.knn_holdout_rmse(split, k, min_pairs)
+
+
+def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each item's k nearest items by estimated rater overlap (MinHash LSH), without scoring every co-rated pair."""
+    from cinder.operators import minhash
+    return minhash.approx_neighbours(ratings_table(spark, tables_dir), k)
