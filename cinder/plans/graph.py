@@ -64,6 +64,52 @@ EXPAND_FRONTIER_SQL = f"""
 """
 
 
+# Breadth-first levels from node 5306: each round adds the unseen targets of the previous round's nodes.
+_BFS_CTE = f"""
+    WITH RECURSIVE e AS ({EDGE_LIST_SQL}),
+    bfs(node_id, distance) USING KEY (node_id) AS (
+        SELECT CAST(5306 AS BIGINT), 0
+        UNION
+        SELECT e.dst, min(b.distance + 1) FROM bfs b JOIN e ON e.src = b.node_id
+        WHERE e.dst NOT IN (SELECT node_id FROM recurring.bfs) GROUP BY e.dst
+    )
+"""
+
+BFS_DISTANCES_SQL = f"{_BFS_CTE} SELECT node_id, CAST(distance AS INTEGER) AS distance FROM bfs"
+
+DEGREES_OF_SEPARATION_SQL = f"""{_BFS_CTE}
+    SELECT CAST(5306 AS BIGINT) AS source, CAST(14 AS BIGINT) AS target,
+           (SELECT CAST(distance AS INTEGER) FROM bfs WHERE node_id = 14) AS distance
+"""
+
+BFS_PROGRESS_SQL = f"""{_BFS_CTE},
+    stop AS (SELECT coalesce((SELECT distance FROM bfs WHERE node_id = 14), (SELECT max(distance) + 1 FROM bfs))
+                    AS last_round)
+    SELECT CAST(b.distance + 1 AS INTEGER) AS round_no, count(DISTINCT b.node_id) AS frontier_size,
+           CAST(coalesce(sum(e.n_listed), 0) AS BIGINT) AS edges_followed,
+           CAST(coalesce(sum(CASE WHEN e.dst = 14 THEN e.n_listed END), 0) AS BIGINT) AS target_hits
+    FROM bfs b LEFT JOIN e ON e.src = b.node_id, stop
+    WHERE b.distance < stop.last_round
+    GROUP BY b.distance ORDER BY round_no
+"""
+
+# Label propagation: every node starts as its own label and takes the smallest label among its neighbours until
+# nothing changes.
+CONNECTED_COMPONENTS_SQL = f"""
+    WITH RECURSIVE e AS ({EDGE_LIST_SQL}),
+    und AS (SELECT src AS u, dst AS v FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+    nodes AS (SELECT src AS node_id FROM e UNION SELECT dst FROM e UNION SELECT node_id FROM ({GRAPH_LINES_SQL})),
+    cc(node_id, component) USING KEY (node_id) AS (
+        SELECT node_id, node_id FROM nodes
+        UNION
+        SELECT n.v, n.c
+        FROM (SELECT und.v, min(c.component) AS c FROM cc c JOIN und ON und.u = c.node_id GROUP BY und.v) n
+        JOIN recurring.cc r ON r.node_id = n.v WHERE n.c < r.component
+    )
+    SELECT node_id, component FROM cc
+"""
+
+
 def adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.adjacency(spread(read_table(spark, tables_dir, "graph_lines")))
 

@@ -21,6 +21,10 @@ CASES = [
     (jobs.most_connected, jobs.MOST_CONNECTED_SQL, False, False),
     (jobs.lookup_node_name, jobs.LOOKUP_NODE_NAME_SQL, False, False),
     (jobs.expand_frontier, jobs.EXPAND_FRONTIER_SQL, False, False),
+    (jobs.bfs_distances, jobs.BFS_DISTANCES_SQL, False, False),
+    (jobs.degrees_of_separation, jobs.DEGREES_OF_SEPARATION_SQL, False, False),
+    (jobs.bfs_progress, jobs.BFS_PROGRESS_SQL, True, False),
+    (jobs.connected_components, jobs.CONNECTED_COMPONENTS_SQL, False, False),
 ]
 
 
