@@ -49,19 +49,63 @@ def run_available(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, out
     query.awaitTermination()
 
 
+COMPACT_EVERY = 20
+
+
+def _batches(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(n[6:]) for n in publish.list_names(spark, table_dir) if n.startswith("batch-"))
+
+
+def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(n[9:]) for n in publish.list_names(spark, table_dir) if n.startswith("snapshot-"))
+
+
 def current_table(spark: SparkSession, table_dir: str, key: list[str], schema: str) -> DataFrame:
-    """Per key, the row from the newest batch that updated it."""
-    folders = [n for n in publish.list_names(spark, table_dir) if n.startswith("batch-")]
-    if not folders:
+    """Per key, the row from the newest batch that updated it.
+
+    Reads the newest compacted snapshot (if any) plus the batches after it; see :func:`compact`.
+    """
+    table_dir = table_dir.rstrip("/")
+    snaps = _snapshots(spark, table_dir)
+    covered = snaps[-1] if snaps else -1
+    paths = [f"{table_dir}/snapshot-{covered:012d}"] if snaps else []
+    paths += [f"{table_dir}/batch-{b:012d}" for b in _batches(spark, table_dir) if b > covered]
+    if not paths:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*[f"{table_dir.rstrip('/')}/{n}" for n in folders])
-    # Batch folders are zero-padded, so the larger file path belongs to the newer batch.
-    rows = rows.withColumn("_batch", F.col("_metadata.file_path"))
+    rows = spark.read.schema(schema).parquet(*paths)
+    # Batch folders are zero-padded, so a larger path is a newer batch; snapshot rows rank below every batch read
+    # beside them, since the snapshot only covers older batches.
+    rows = rows.withColumn("_batch", F.when(F.col("_metadata.file_path").contains("/snapshot-"), F.lit(""))
+                           .otherwise(F.col("_metadata.file_path")))
     value_cols = [c for c in rows.columns if c not in key and c != "_batch"]
     newest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "_batch").alias("_v"))
     return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def compact(spark: SparkSession, table_dir: str, key: list[str], schema: str, every: int = COMPACT_EVERY) -> bool:
+    """Fold the batches since the last snapshot into a new snapshot once there are at least ``every`` of them.
+
+    Batch folders are kept; the snapshot only records the newest batch it covers, so readers skip older folders.
+    """
+    table_dir = table_dir.rstrip("/")
+    snaps = _snapshots(spark, table_dir)
+    covered = snaps[-1] if snaps else -1
+    pending = [b for b in _batches(spark, table_dir) if b > covered]
+    if len(pending) < every:
+        return False
+    upto = pending[-1]
+    # Build the snapshot from exactly the batches up to ``upto`` even if more land meanwhile.
+    paths = ([f"{table_dir}/snapshot-{covered:012d}"] if snaps else []) + [
+        f"{table_dir}/batch-{b:012d}" for b in pending]
+    rows = spark.read.schema(schema).parquet(*paths).withColumn(
+        "_batch", F.when(F.col("_metadata.file_path").contains("/snapshot-"), F.lit(""))
+        .otherwise(F.col("_metadata.file_path")))
+    value_cols = [c for c in rows.columns if c not in key and c != "_batch"]
+    table = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "_batch").alias("_v")).select(
+        *key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    return publish.write_atomic(spark, f"{table_dir}/snapshot-{upto:012d}", lambda staging: table.write.parquet(staging))
+
+
 def append_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All rows of an append-mode table (every batch adds new final rows)."""
     folders = [n for n in publish.list_names(spark, table_dir) if n.startswith("batch-")]

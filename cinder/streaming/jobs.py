@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinder.functions import tenths_c_to_f, to_cents, words
 from cinder.session import job_dir
 from cinder.sources.tables import SCHEMAS, table_path
-from cinder.streaming.changelog import append_table, current_table, read_stream, run_available
+from cinder.streaming.changelog import append_table, compact, current_table, read_stream, run_available
 
 DAILY_ITEM_COUNTS_SQL = """
     SELECT CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS event_day, item_id, count(*) AS n
@@ -33,6 +33,7 @@ def _run(spark: SparkSession, job: str, source: str, aggregate: DataFrame, key:
          state: tuple[str, str] | None = None) -> DataFrame:
     table_dir, checkpoint = state or _dirs(spark, job, source)
     run_available(aggregate, table_dir, checkpoint)
+    compact(spark, table_dir, key, schema)
     return current_table(spark, table_dir, key, schema)
 
 

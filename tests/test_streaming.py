@@ -60,3 +60,15 @@ def test_watermark_closes_hours(spark, sf001, tmp_path):
     total = spark.read.parquet(os.path.join(sf001, "ratings.parquet")).count()
     assert 0 < sum(r.n for r in rows) <= total
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
+
+
+def test_compaction_keeps_the_table(spark, sf001, tmp_path):
+    from cinder.streaming import changelog
+    staged = str(tmp_path / "all")
+    _split_files(spark, sf001, "ratings", staged, 5)
+    state = (str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    before = jobs.item_counts_stream(spark, staged, state=state, max_files_per_trigger=1)
+    expected = sorted(tuple(r) for r in before.collect())
+    assert changelog.compact(spark, state[0], ["item_id"], "item_id BIGINT, n BIGINT", every=2)
+    after = changelog.current_table(spark, state[0], ["item_id"], "item_id BIGINT, n BIGINT")
+    assert sorted(tuple(r) for r in after.collect()) == expected
