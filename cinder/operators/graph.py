@@ -124,16 +124,20 @@ def undirected_edges(edge_counts: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _symmetric(pairs: DataFrame) -> DataFrame:
+def _symmetric(pairs: DataFrame, distinct: bool = True) -> DataFrame:
     p = pairs.where(F.col("u") != F.col("v"))
-    return p.unionByName(p.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = p.unionByName(p.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.distinct() if distinct else both
 
 
-def large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
+def large_star(e: DataFrame, distinct: bool = True) -> DataFrame:
+    """Link every larger neighbour of u to the smallest node of u's closed neighbourhood.
+
+    With ``distinct=False`` repeated edges are kept; a following small-star step only takes minima and removes them.
+    """
     m = e.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
     out = e.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _symmetric(out)
+    return _symmetric(out, distinct)
 
 
 def small_star(e: DataFrame) -> DataFrame:
@@ -149,23 +153,20 @@ def connected_components(spark: SparkSession, edge_counts: DataFrame, nodes: Dat
                          store: RoundStore) -> DataFrame:
     """(node_id, component): the smallest node id of each node's component, edge direction ignored.
 
-    Alternates large-star and small-star rounds (each a few joins and aggregates) until a round changes no edge;
-    each component then is a star around its smallest node. This needs O(log^2 n) rounds, independent of the graph's
-    diameter. Rounds are stored, so a stopped run resumes from the last complete one.
+    Each stored round runs one large-star and one small-star step (a few joins and aggregates) over the undirected
+    edge set; when a round leaves the edge set unchanged, every component is a star around its smallest node. This
+    takes O(log^2 n) rounds, independent of the graph's diameter. Rounds are stored, so a stopped run resumes from
+    the last complete one, and reading each round back keeps the lineage to one iteration.
     """
     if store.last() is None:
         store.write(0, {"edges": undirected_edges(edge_counts)})
     while not store.is_done():
         r = store.last()
-        e = store.read(r, "edges")
-        step = large_star(e) if r % 2 == 0 else small_star(e)
-        store.write(r + 1, {"edges": step})
-        if r % 2 == 1:
-            before = store.read(r - 1, "edges") if r >= 1 else e
-            after = store.read(r + 1, "edges")
-            changed = after.exceptAll(before).unionByName(before.exceptAll(after)).limit(1).count()
-            if changed == 0:
-                store.mark_done()
+        before = store.read(r, "edges")
+        store.write(r + 1, {"edges": small_star(large_star(before, distinct=False))})
+        after = store.read(r + 1, "edges")
+        if after.exceptAll(before).unionByName(before.exceptAll(after)).limit(1).count() == 0:
+            store.mark_done()
     final = store.read(store.last(), "edges")
     labels = final.groupBy("u").agg(F.min("v").alias("m")).select(
         F.col("u").alias("node_id"), F.least("m", "u").alias("component"))
