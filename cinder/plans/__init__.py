@@ -1,0 +1,38 @@
+"""Named jobs: each takes ``(spark, tables_dir)``, reads the raw tables it needs and returns a DataFrame.
+
+:data:`JOBS` lists every job by name for the command line (``python -m cinder``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+
+def jobs() -> dict[str, Callable]:
+    """Every job of the library by name."""
+    from cinder.plans import approx, graph, loading, ratings, recommend, similarity, splits, tables, text
+    from cinder.streaming import jobs as streaming
+
+    modules = [ratings, tables, text, similarity, graph, splits, loading, approx, recommend]
+    # Table accessors shared by several jobs; they read inputs but compute nothing of their own.
+    helpers = {"adjacency", "book_lines", "edge_table", "item_names_table", "names", "ratings_table"}
+    found = {}
+    for module in modules:
+        for name in getattr(module, "__all__", None) or dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") \
+                    and name not in helpers and _takes_tables(fn):
+                found[name] = fn
+    for name in dir(streaming):
+        if name.startswith("streaming_"):
+            found[name] = getattr(streaming, name)
+    return dict(sorted(found.items()))
+
+
+def _takes_tables(fn: Callable) -> bool:
+    import inspect
+    try:
+        params = list(inspect.signature(fn).parameters)
+    except (TypeError, ValueError):
+        return False
+    return params[:2] == ["spark", "tables_dir"]

@@ -131,3 +131,21 @@ def ingest(spark: SparkSession, raw_files: dict[str, str], tables_dir: str,
                              READERS[name](spark, path, encodings.get(name, "UTF-8")).write.parquet(staging))
         written[name] = target
     return written
+
+
+def read_item_names(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """(item_id, name) from a pipe-separated catalog file; bad lines are skipped and a later line of an id wins."""
+    from cinder.sources.lines import item_names
+    return item_names(read_line_table(spark, path, "line", encoding))
+
+
+def read_node_names(spark: SparkSession, path: str) -> DataFrame:
+    """(node_id, name) from ``id "NAME"`` lines; unusable lines are skipped and the first line of an id wins."""
+    from cinder.sources.lines import node_names
+    return node_names(read_line_table(spark, path, "line"))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, node_id, neighbors) from blank-separated adjacency lines, one row per usable line."""
+    from cinder.sources.lines import adjacency
+    return adjacency(read_line_table(spark, path, "line"))
