@@ -73,7 +73,8 @@ def daily_item_counts_stream(spark: SparkSession, source: str, state: tuple[str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """(event_day, item_id, n): rows per UTC day of event time; late rows update their own earlier day."""
     rows = read_stream(spark, source, SCHEMAS["ratings"], max_files_per_trigger)
-    day = F.to_date(F.timestamp_seconds("ts"))
+    # Whole days since the epoch give the UTC calendar date whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
     agg = rows.groupBy(day.alias("event_day"), "item_id").agg(F.count(F.lit(1)).alias("n"))
     return _run(spark, "daily_item_counts", source, agg, ["event_day", "item_id"],
                 "event_day DATE, item_id BIGINT, n BIGINT", state)

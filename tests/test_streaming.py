@@ -72,3 +72,18 @@ def test_compaction_keeps_the_table(spark, sf001, tmp_path):
     assert changelog.compact(spark, state[0], ["item_id"], "item_id BIGINT, n BIGINT", every=2)
     after = changelog.current_table(spark, state[0], ["item_id"], "item_id BIGINT, n BIGINT")
     assert sorted(tuple(r) for r in after.collect()) == expected
+
+
+def test_event_day_is_utc_in_any_session_zone(spark, tmp_path):
+    src = tmp_path / "log"
+    # Made-up rows: 23:30 UTC on 2020-01-01 and 00:30 UTC on 2020-01-02.
+    spark.createDataFrame([(1, 5, 4.0, 1577921400, 1), (1, 5, 3.0, 1577925000, 2)],
+                          "user_id long, item_id long, rating double, ts long, seq long").write.parquet(str(src))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = jobs.daily_item_counts_stream(spark, str(src), state=(str(tmp_path / "t"), str(tmp_path / "c")))
+        days = sorted((str(r.event_day), r.n) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == [("2020-01-01", 1), ("2020-01-02", 1)]
