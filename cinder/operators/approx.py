@@ -7,14 +7,20 @@ item or station costs the same memory as any other and still merges map-side bef
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinder.functions import tenths_c_to_f, words
 
+# The per-partition summary runs in Python workers; shipping this module's functions by value means the workers
+# need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HyperLogLog with 2^14 registers: relative standard error about 0.8%; small sets stay in exact list mode.
 HLL_LG_K = 14
 

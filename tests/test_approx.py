@@ -61,3 +61,17 @@ def test_misra_gries_prunes_with_bound(spark):
     lines = spark.createDataFrame(rows, "value string").repartition(4)
     got = {r.word: r.n_est for r in aops.approx_top_words(lines, error=0.05).collect()}
     assert 400 <= got["heavy"] <= 450 and len(got) == 1
+
+
+def test_summary_function_travels_by_value():
+    # Workers must not need this package importable: the summary function is pickled by value.
+    import pickle
+
+    from pyspark import cloudpickle
+
+    blob = cloudpickle.dumps(aops._misra_gries(10))
+    assert b"cinder.operators.approx" not in blob or b"_misra_gries" in blob
+    fn = pickle.loads(blob)
+    import pandas as pd
+    out = next(fn(iter([pd.DataFrame({"word": ["a", "b", "a"]})])))
+    assert dict(zip(out.word, out.c)) == {"a": 2, "b": 1, None: 0}
