@@ -63,15 +63,20 @@ def test_misra_gries_prunes_with_bound(spark):
     assert 400 <= got["heavy"] <= 450 and len(got) == 1
 
 
-def test_summary_function_travels_by_value():
-    # Workers must not need this package importable: the summary function is pickled by value.
-    import pickle
+def test_summary_function_travels_by_value(tmp_path):
+    # Workers must not need this package importable: unpickle the summary in a process that cannot import it.
+    import os
+    import subprocess
+    import sys
 
     from pyspark import cloudpickle
 
-    blob = cloudpickle.dumps(aops._misra_gries(10))
-    assert b"cinder.operators.approx" not in blob or b"_misra_gries" in blob
-    fn = pickle.loads(blob)
-    import pandas as pd
-    out = next(fn(iter([pd.DataFrame({"word": ["a", "b", "a"]})])))
-    assert dict(zip(out.word, out.c)) == {"a": 2, "b": 1, None: 0}
+    blob = tmp_path / "fn.pkl"
+    blob.write_bytes(cloudpickle.dumps(aops._misra_gries(10)))
+    code = ("import pickle, pandas as pd; f = pickle.load(open(%r, 'rb')); "
+            "out = next(f(iter([pd.DataFrame({'word': ['a', 'b', 'a']})]))); print(sorted(zip(out.word.astype(str), out.c)))"
+            % str(blob))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), env=env, capture_output=True, text=True)
+    assert run.returncode == 0, run.stderr
+    assert "('a', 2)" in run.stdout and "('b', 1)" in run.stdout
