@@ -1,4 +1,4 @@
-"""Row comparison between a Spark result and reference rows."""
+"""Row comparison between a Spark result and expected rows."""
 
 from __future__ import annotations
 

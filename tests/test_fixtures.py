@@ -10,6 +10,7 @@ from cinder.operators import text as xops
 from cinder.sources import lines
 from cinder.sources.rounds import RoundStore
 
+# Every row in this module is made up for the tests.
 GRAPH = ["1 2 3", "2 4\t4", "3 4 1 ", "1  3", "4 5 4 2", "6", "   ", ""]
 
 

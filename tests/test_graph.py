@@ -121,6 +121,7 @@ def test_components_on_chain_and_isolated(spark, tmp_path):
 
 
 def test_search_resumes_after_stop(spark, tmp_path):
+    # A made-up four-node cycle.
     edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 4, 2), (4, 1, 1)], "src long, dst long, n_listed long")
     store = RoundStore(spark, str(tmp_path / "bfs"))
     gops.breadth_first(spark, edges, 1, store, max_depth=2)

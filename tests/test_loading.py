@@ -46,6 +46,7 @@ def test_quarantine_accounts_for_every_row(spark, odd, tmp_path):
 
 
 def test_schema_checked_before_reading(spark, tmp_path):
+    # A made-up table whose rating column has the wrong type.
     path = str(tmp_path / "bad.parquet")
     spark.createDataFrame([(1, 2, "x", 3, 4)], "user_id long, item_id long, rating string, ts long, seq long") \
         .write.parquet(path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from cinder.plans import graph, ratings, similarity, tables, text
-from cinder.streaming import jobs as streaming  # noqa: F401  (imported to check it loads without a session)
 
 JOBS = [
     ratings.item_counts, ratings.top_items_named, ratings.item_popularity, ratings.rated_items_without_title,
@@ -28,6 +27,11 @@ def test_no_forbidden_operators(spark, sf001, job):
         assert op not in plan, f"{op} in plan of {job.__name__}"
 
 
+def test_streaming_jobs_import_without_a_session():
+    import importlib
+    assert hasattr(importlib.import_module("cinder.streaming.jobs"), "streaming_item_counts")
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(ratings.item_counts(spark, sf001))
     assert "ReadSchema: struct<item_id:bigint>" in plan or "struct<item_id:bigint>" in plan

@@ -29,6 +29,7 @@ def test_matches_sql(spark, request, which, job, sql, rel):
 
 
 def _log(spark):
+    # A made-up ten-row log.
     rows = [(1, 10, 5.0), (2, 10, 3.0), (1, 20, 4.0), (2, 20, 3.0), (1, 30, 1.0), (3, 10, 1.0), (3, 30, 5.0),
             (3, 40, 2.0), (4, 20, 5.0), (4, 10, 5.0)]
     return spark.createDataFrame([(u, i, r, 100 + n, n + 1) for n, (u, i, r) in enumerate(rows)],

@@ -61,6 +61,7 @@ def test_latin1_catalog(spark, tmp_path):
 
 
 def test_ingest_writes_tables_once(spark, tmp_path):
+    # Made-up people rows with CRLF line ends.
     raw = tmp_path / "friends.csv"
     raw.write_text("0,Ada,12,10\r\n1,Bo,13,1\r\n")
     tables = str(tmp_path / "tables")
