@@ -1,9 +1,9 @@
 """Item-based neighbourhood recommendations and their offline evaluation.
 
-A user's predicted rating of item j is the similarity-weighted mean of their ratings of j's nearest neighbours:
-``sum(s_ij * r_ui) / sum(|s_ij|)`` over the neighbours i of j that the user rated. Neighbours are each item's top
-``k`` partners by cosine score among pairs with at least ``min_pairs`` co-rated pairs, so a single shared rater
-cannot make two items look identical.
+A user's predicted rating of item j starts from j's mean rating b_j and adds the similarity-weighted mean of how the
+user deviated from the means of j's nearest neighbours: ``b_j + sum(s_ij * (r_ui - b_i)) / sum(|s_ij|)`` over the
+neighbours i of j that the user rated. Neighbours are each item's top ``k`` partners by cosine score among pairs
+with at least ``min_pairs`` co-rated pairs, so a single shared rater cannot make two items look identical.
 """
 
 from __future__ import annotations
@@ -41,19 +41,27 @@ def user_item_means(ratings: DataFrame) -> DataFrame:
     return sim.rated(ratings).groupBy("user_id", "item_id").agg(F.avg("rating").alias("r"))
 
 
+def item_means(ratings: DataFrame) -> DataFrame:
+    """(item_id, b): each item's mean rating over rated rows."""
+    return sim.rated(ratings).groupBy("item_id").agg(F.avg("rating").alias("b"))
+
+
 def recommend(ratings: DataFrame, n: int = 10, k: int = 20, min_pairs: int = 3) -> DataFrame:
     """(user_id, rank_no, item_id, predicted, support): each user's n best unrated items.
 
     Candidates are the neighbours of the user's rated items; support is how many rated items point to a candidate.
     Ranked by predicted rating, then support, both descending, then item id.
     """
-    history = user_item_means(ratings)
+    means = item_means(ratings)
+    history = user_item_means(ratings).join(means, "item_id")
     nbrs = _bounded(neighbours(ratings, k, min_pairs))
     reach = history.join(nbrs, "item_id").select(
-        "user_id", F.col("neighbour_id").alias("cand"), "score", "r")
-    scored = reach.groupBy("user_id", "cand").agg(
-        (F.sum(F.col("score") * F.col("r")) / F.sum(F.abs("score"))).alias("predicted"),
+        "user_id", F.col("neighbour_id").alias("cand"), "score", (F.col("r") - F.col("b")).alias("dev"))
+    deviations = reach.groupBy("user_id", "cand").agg(
+        F.try_divide(F.sum(F.col("score") * F.col("dev")), F.sum(F.abs("score"))).alias("dev"),
         F.count(F.lit(1)).alias("support"))
+    scored = deviations.join(means.select(F.col("item_id").alias("cand"), "b"), "cand").select(
+        "user_id", "cand", (F.col("b") + F.coalesce(F.col("dev"), F.lit(0.0))).alias("predicted"), "support")
     unrated = scored.join(history.select("user_id", F.col("item_id").alias("cand")), ["user_id", "cand"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("predicted"), F.desc("support"), F.asc("cand"))
     ranked = unrated.withColumn("rank_no", F.row_number().over(w).cast("int")).where(F.col("rank_no") <= n)
@@ -63,25 +71,27 @@ def recommend(ratings: DataFrame, n: int = 10, k: int = 20, min_pairs: int = 3)
 def knn_holdout_rmse(split: DataFrame, k: int = 20, min_pairs: int = 3) -> DataFrame:
     """Score neighbourhood predictions of the held-out ('test') ratings, trained on the 'base' rows only.
 
-    Returns one row: n_test, n_knn (test rows with at least one rated neighbour), rmse of the kNN prediction with
-    the item's base mean (then the global base mean) as fallback, and rmse_item_mean of the fallback alone.
+    Returns one row: n_test, n_knn (test rows with at least one rated neighbour), rmse of the kNN prediction (the
+    item's base mean, or the global base mean for an unseen item, plus the neighbours' deviation), and
+    rmse_item_mean of the mean alone.
     """
     base = split.where(F.col("split") == "base").drop("split")
-    test = sim.rated(split.where(F.col("split") == "test")).select(
-        "user_id", "item_id", "rating").withColumn("_row", F.monotonically_increasing_id())
-    history = user_item_means(base)
+    test = sim.rated(split.where(F.col("split") == "test")).select("user_id", "item_id", "rating")
+    means = item_means(base)
+    history = user_item_means(base).join(means, "item_id")
     nbrs = _bounded(neighbours(base, k, min_pairs))
-    reach = (test.join(nbrs, "item_id")
-             .join(history.select("user_id", F.col("item_id").alias("neighbour_id"), "r"),
-                   ["user_id", "neighbour_id"]))
-    knn = reach.groupBy("_row").agg(
-        (F.sum(F.col("score") * F.col("r")) / F.sum(F.abs("score"))).alias("knn"))
-    item_mean = sim.rated(base).groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
+    # A prediction depends only on (user, item), so each distinct test pair is predicted once.
+    wanted = test.select("user_id", "item_id").distinct()
+    reach = (wanted.join(nbrs, "item_id")
+             .join(history.select("user_id", F.col("item_id").alias("neighbour_id"),
+                                  (F.col("r") - F.col("b")).alias("dev")), ["user_id", "neighbour_id"]))
+    knn = reach.groupBy("user_id", "item_id").agg(
+        F.try_divide(F.sum(F.col("score") * F.col("dev")), F.sum(F.abs("score"))).alias("dev"))
     global_mean = sim.rated(base).agg(F.avg("rating")).first()[0]
-    fallback = F.coalesce(F.col("item_mean"), F.lit(global_mean))
-    scored = (test.join(knn, "_row", "left").join(item_mean, "item_id", "left")
-              .select("rating", "knn", fallback.alias("fallback")))
-    pred = F.coalesce(F.col("knn"), F.col("fallback"))
+    fallback = F.coalesce(F.col("b"), F.lit(global_mean))
+    scored = (test.join(knn, ["user_id", "item_id"], "left").join(means, "item_id", "left")
+              .select("rating", F.col("dev").alias("knn"), fallback.alias("fallback")))
+    pred = F.col("fallback") + F.coalesce(F.col("knn"), F.lit(0.0))
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count("knn").alias("n_knn"),

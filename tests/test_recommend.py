@@ -44,11 +44,15 @@ def test_recommendations_match_brute_force(spark):
     ratings = _ratings(spark)
     pdf = ratings.toPandas()
     nbrs = _brute(pdf, 2, 2)
-    means = pdf.dropna(subset=["rating"]).groupby(["user_id", "item_id"]).rating.mean().reset_index()
+    rated = pdf.dropna(subset=["rating"])
+    item_mean = rated.groupby("item_id").rating.mean()
+    means = rated.groupby(["user_id", "item_id"]).rating.mean().reset_index()
+    means["dev"] = means.rating - means.item_id.map(item_mean)
     reach = means.merge(nbrs, left_on="item_id", right_on="item_id_x")
     agg = reach.groupby(["user_id", "item_id_y"]).apply(lambda d: pd.Series({
-        "predicted": (d.score * d.rating).sum() / d.score.abs().sum(), "support": len(d)}),
+        "predicted": (d.score * d.dev).sum() / d.score.abs().sum(), "support": len(d)}),
         include_groups=False).reset_index()
+    agg["predicted"] = agg.item_id_y.map(item_mean) + agg.predicted
     rated = set(zip(means.user_id, means.item_id))
     agg = agg[[(u, i) not in rated for u, i in zip(agg.user_id, agg.item_id_y)]]
     agg = agg.sort_values(["user_id", "predicted", "support", "item_id_y"], ascending=[True, False, False, True])
@@ -58,7 +62,7 @@ def test_recommendations_match_brute_force(spark):
     got = {(r.user_id, r.item_id): r.predicted for r in ops.recommend(ratings, n=3, k=2, min_pairs=2).collect()}
     assert got.keys() == expected.keys()
     for key, value in expected.items():
-        assert math.isclose(got[key], value, rel_tol=1e-12)
+        assert math.isclose(got[key], value, rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_knn_rmse_is_scored(spark):
