@@ -52,3 +52,11 @@ def test_top_k_per_item_limits_before_shuffle(spark, sf001):
     sims = sim.item_similarities(ratings.ratings_table(spark, sf001))
     plan = sim.top_similar_per_item(sims)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from cinder.sources.tables import spread
+    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
