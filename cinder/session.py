@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,11 +63,3 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the work folder for one job's state or output."""
     return "/".join([work_dir(spark).rstrip("/")] + [p.strip("/") for p in parts])
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be used with Python file APIs in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

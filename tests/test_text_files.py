@@ -70,3 +70,20 @@ def test_ingest_writes_tables_once(spark, tmp_path):
     people = read_table(spark, tables, "people").orderBy("id").collect()
     assert [tuple(r) for r in people] == [(0, "Ada", 12, 10), (1, "Bo", 13, 1)]
     assert os.path.isdir(os.path.join(tables, "people.parquet"))
+
+
+def test_catalog_names_and_adjacency_readers(spark, sf001, tmp_path):
+    from cinder.sources import lines as parsers
+    for name, reader, parse, enc in [
+        ("title_lines", lambda p: text_files.read_item_names(spark, p, "UTF-8"), parsers.item_names, "utf-8"),
+        ("name_lines", lambda p: text_files.read_node_names(spark, p), parsers.node_names, "utf-8"),
+        ("graph_lines", lambda p: text_files.read_adjacency(spark, p).drop("line_no"),
+         lambda df: parsers.adjacency(df).drop("line_no"), "utf-8"),
+    ]:
+        table = read_table(spark, sf001, name)
+        rows = duckdb.sql(f"SELECT line FROM '{sf001}/{name}.parquet' ORDER BY line_no").fetchall()
+        path = tmp_path / f"{name}.txt"
+        path.write_bytes("".join(r[0] + "\n" for r in rows).encode(enc))
+        expected = sorted((tuple(r) for r in parse(table).collect()), key=repr)
+        got = sorted((tuple(r) for r in reader(str(path)).collect()), key=repr)
+        assert got == expected, name
