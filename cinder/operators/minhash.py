@@ -63,7 +63,7 @@ def candidate_groups(groups: DataFrame, k: int, bands: int = BANDS, rows: int =
     keyed = groups.select("gid", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"), "sig")
     # A bucket key covers ``width`` consecutive bands starting at ``band``; it starts with one band.
     keyed = keyed.select("gid", "band", "sig", _band_key(F.col("sig"), F.col("band") * rows, rows, F.col("band"))
-                         .alias("key"))
+                         .alias("key")).checkpoint(eager=True)
     found = []
     width = 1
     while True:
@@ -103,7 +103,7 @@ def approx_neighbours(ratings: DataFrame, k: int = 10, bands: int = BANDS, rows:
     """
     sigs = signatures(ratings, bands * rows).withColumn("gid", F.xxhash64("sig"))
     sigs = sigs.checkpoint(eager=True)
-    groups = sigs.groupBy("gid").agg(F.first("sig").alias("sig"))
+    groups = sigs.groupBy("gid").agg(F.first("sig").alias("sig")).checkpoint(eager=True)
     by_id = Window.partitionBy("gid").orderBy("item_id")
     heads = (sigs.select("gid", "item_id", F.row_number().over(by_id).alias("_h"))
              .where(F.col("_h") <= k + 1).drop("_h"))
