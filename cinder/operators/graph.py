@@ -18,8 +18,12 @@ from cinder.sources.rounds import RoundStore
 
 
 def node_degrees(adjacency: DataFrame) -> DataFrame:
-    """(node_id, degree): neighbour entries over all lines a node heads; repeats and self-references count."""
-    return adjacency.groupBy("node_id").agg(F.sum(F.size("neighbors")).cast("bigint").alias("degree"))
+    """(node_id, degree): neighbour entries over all lines a node heads; repeats and self-references count.
+
+    ``adjacency`` holds either ``n_neighbors`` (neighbour tokens per line, parseable or not) or ``neighbors``.
+    """
+    per_line = F.col("n_neighbors") if "n_neighbors" in adjacency.columns else F.size("neighbors")
+    return adjacency.groupBy("node_id").agg(F.sum(per_line).cast("bigint").alias("degree"))
 
 
 def merge_adjacency(adjacency: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def jobs() -> dict[str, Callable]:
 
     modules = [ratings, tables, text, similarity, graph, splits, loading, approx, recommend]
     # Table accessors shared by several jobs; they read inputs but compute nothing of their own.
-    helpers = {"adjacency", "book_lines", "edge_table", "item_names_table", "names", "ratings_table"}
+    helpers = {"adjacency", "book_lines", "edge_table", "heads", "item_names_table", "names", "ratings_table"}
     found = {}
     for module in modules:
         for name in getattr(module, "__all__", None) or dir(module):

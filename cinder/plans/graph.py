@@ -114,13 +114,17 @@ def adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.adjacency(spread(read_table(spark, tables_dir, "graph_lines")))
 
 
+def heads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.heading_lines(spread(read_table(spark, tables_dir, "graph_lines")))
+
+
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.node_names(read_table(spark, tables_dir, "name_lines"))
 
 
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbour entries per heading node over all its lines."""
-    return ops.node_degrees(adjacency(spark, tables_dir))
+    return ops.node_degrees(heads(spark, tables_dir))
 
 
 def merge_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,18 +134,18 @@ def merge_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many nodes have each degree."""
-    return ops.degree_distribution(adjacency(spark, tables_dir))
+    return ops.degree_distribution(heads(spark, tables_dir))
 
 
 def most_connected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The node with most neighbour entries (larger id on a tie) and its name."""
-    top = ops.top_connected(adjacency(spark, tables_dir), names(spark, tables_dir), 1)
+    top = ops.top_connected(heads(spark, tables_dir), names(spark, tables_dir), 1)
     return top.select("node_id", "name", "degree")
 
 
 def top_connected_nodes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most connected nodes with their names."""
-    return ops.top_connected(adjacency(spark, tables_dir), names(spark, tables_dir), k).orderBy("rank_no")
+    return ops.top_connected(heads(spark, tables_dir), names(spark, tables_dir), k).orderBy("rank_no")
 
 
 def lookup_node_name(spark: SparkSession, tables_dir: str, node_id: int = 5306) -> DataFrame:

@@ -79,6 +79,15 @@ def parse_graph_lines(graph_lines: DataFrame) -> DataFrame:
     return parsed.withColumn("ok", ok)
 
 
+def heading_lines(graph_lines: DataFrame) -> DataFrame:
+    """(line_no, node_id, n_neighbors) for every line whose first token is an integer, counting all further tokens.
+
+    Degrees count neighbour tokens as listed, so a line keeps its count even if some neighbour token is unreadable.
+    """
+    return parse_graph_lines(graph_lines).where(F.col("node_id").isNotNull()).select(
+        "line_no", "node_id", "n_neighbors")
+
+
 def adjacency(graph_lines: DataFrame) -> DataFrame:
     """(line_no, node_id, neighbors ARRAY<BIGINT>): one row per usable line, lines of a node not merged."""
     return parse_graph_lines(graph_lines).where("ok").select("line_no", "node_id", "neighbors")

@@ -87,3 +87,10 @@ def test_words_fixture(spark):
     assert counts == {"café": 2, "42": 1, "a_b": 1, "caf": 1, "don": 1, "stop": 1, "t": 1, "日本": 1}
     report = xops.ascii_word_report(xops.word_counts(book)).collect()
     assert len(report) == 7 and sorted(r.n for r in report if r.label == "caf") == [1, 2]
+
+
+def test_degree_counts_unreadable_neighbour_tokens(spark):
+    # Made-up lines: node 1 lists a token that is not an integer; it still counts towards the degree.
+    raw = spark.createDataFrame([(1, "1 2 x3"), (2, "1 4"), (3, "y 5")], "line_no long, line string")
+    assert {tuple(r) for r in gops.node_degrees(lines.heading_lines(raw)).collect()} == {(1, 3)}
+    assert [r.line_no for r in lines.adjacency(raw).collect()] == [2]
