@@ -28,8 +28,12 @@ def latest_of(rows: DataFrame) -> DataFrame:
 
 def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert ``delta`` into ``table`` (both in :data:`COLUMNS` form, covering disjoint seq values)."""
-    both = table.unionByName(delta).select(*KEY, F.struct("ts", "seq", "rating").alias("_v"), "n_versions")
-    return _collapse(both)
+    return combine(table.unionByName(delta))
+
+
+def combine(rows: DataFrame) -> DataFrame:
+    """Merge any number of :data:`COLUMNS`-form tables over disjoint seq values, stacked in ``rows``."""
+    return _collapse(rows.select(*KEY, F.struct("ts", "seq", "rating").alias("_v"), "n_versions"))
 
 
 def _collapse(rows: DataFrame) -> DataFrame:

@@ -141,44 +141,40 @@ def load_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def merge_latest_batch(spark: SparkSession, state_dir: str, batch_id: str, batch: DataFrame) -> bool:
     """Upsert one batch of rating rows into the kept latest-ratings table; False if the batch was merged before.
 
-    Each snapshot holds the keyed ``table``, the ``seqs`` already counted and the merged ``batches``. A replayed
-    row whose seq is already counted changes nothing.
+    The batch writes only its own delta (the newest version per pair among its new rows) and the seq values it
+    counted; rows whose seq was counted by an earlier batch are replays and change nothing. The table is the merge
+    of all deltas, folded into compactions as they pile up.
     """
     from cinder.operators import latest
+    from cinder.sources.deltas import DeltaStore
 
-    current = publish.current_path(spark, state_dir)
+    store = DeltaStore(spark, state_dir)
+    if store.has(batch_id):
+        return False
     rows = latest.versions(batch)
-    if current is not None:
-        done = spark.read.parquet(f"{current}/batches")
-        if done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return False
-        seqs = spark.read.parquet(f"{current}/seqs")
-        rows = rows.join(seqs, "seq", "left_anti")
-        table = latest.merge(spark.read.parquet(f"{current}/table"), latest.latest_of(rows))
-        seqs = seqs.unionByName(rows.select("seq"))
-        batches = done.unionByName(spark.createDataFrame([(batch_id,)], "batch_id STRING"))
-    else:
-        table = latest.latest_of(rows)
-        seqs = rows.select("seq")
-        batches = spark.createDataFrame([(batch_id,)], "batch_id STRING")
-
-    def write(staging: str) -> None:
-        table.write.parquet(f"{staging}/table")
-        seqs.write.parquet(f"{staging}/seqs")
-        batches.write.parquet(f"{staging}/batches")
-
-    publish.write_staged(spark, state_dir, write)
-    return True
+    seen = store.read("seqs")
+    if seen is not None:
+        rows = rows.join(seen, "seq", "left_anti")
+    written = store.write(batch_id, {"table": latest.latest_of(rows), "seqs": rows.select("seq")})
+    store.compact({"table": latest.combine, "seqs": lambda seqs: seqs})
+    return written
 
 
 def latest_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The kept latest-ratings table: all merged deltas combined."""
     from cinder.operators import latest
-    return spark.read.parquet(f"{publish.current_path(spark, state_dir)}/table").select(*latest.COLUMNS)
+    from cinder.sources.deltas import DeltaStore
+
+    deltas = DeltaStore(spark, state_dir).read("table")
+    if deltas is None:
+        return spark.createDataFrame([], "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, seq BIGINT, "
+                                         "n_versions BIGINT")
+    return latest.combine(deltas).select(*latest.COLUMNS)
 
 
 def latest_ratings(spark: SparkSession, tables_dir: str, n_batches: int = 4, state_dir: str | None = None) -> DataFrame:
     """Upsert the rating log, in arriving seq-range batches, into each user's current rating per item."""
-    state_dir = _out(spark, "latest_ratings", tables_dir, state_dir)
+    state_dir = _out(spark, "latest_ratings_deltas", tables_dir, state_dir)
     ratings = read_table(spark, tables_dir, "ratings")
     bounds = ratings.agg(F.min("seq"), F.max("seq")).first()
     if bounds[0] is not None:
@@ -188,7 +184,4 @@ def latest_ratings(spark: SparkSession, tables_dir: str, n_batches: int = 4, sta
             start, stop = lo + i * width, lo + (i + 1) * width
             merge_latest_batch(spark, state_dir, f"seq-{start}-{stop}",
                                ratings.where((F.col("seq") >= start) & (F.col("seq") < stop)))
-    if publish.current_path(spark, state_dir) is None:
-        from cinder.operators import latest
-        return latest.latest_of(ratings.limit(0))
     return latest_table(spark, state_dir)

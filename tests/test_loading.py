@@ -65,3 +65,17 @@ def test_latest_merge_any_order_and_rerun(spark, sf001, tmp_path):
     assert jobs.merge_latest_batch(spark, state, "replay", ratings.where("seq % 5 = 0"))
     got = sorted(tuple(r) for r in jobs.latest_table(spark, state).collect())
     assert got == whole
+
+
+def test_latest_compaction_keeps_the_table(spark, sf001, tmp_path):
+    from cinder.operators import latest
+    from cinder.sources.deltas import DeltaStore
+    ratings = rjobs.ratings_table(spark, sf001)
+    whole = sorted(tuple(r) for r in duck(sf001).execute(jobs.LATEST_RATINGS_SQL).fetchall())
+    state = str(tmp_path / "latest")
+    for part in range(3):
+        jobs.merge_latest_batch(spark, state, f"p{part}", ratings.where(f"seq % 3 = {part}"))
+    assert DeltaStore(spark, state).compact({"table": latest.combine, "seqs": lambda s: s}, every=2)
+    assert not jobs.merge_latest_batch(spark, state, "p1", ratings.where("seq % 3 = 1"))
+    assert jobs.merge_latest_batch(spark, state, "again", ratings)
+    assert sorted(tuple(r) for r in jobs.latest_table(spark, state).collect()) == whole
