@@ -87,3 +87,31 @@ def test_event_day_is_utc_in_any_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert days == [("2020-01-01", 1), ("2020-01-02", 1)]
+
+
+def test_latest_ratings_stream_survives_restart_with_replays(spark, sf001, tmp_path):
+    staged = str(tmp_path / "all")
+    df = spark.read.parquet(f"{sf001}/ratings.parquet")
+    # Replay a third of the rows in a later file so that copies of one seq arrive in different batches.
+    df.unionByName(df.where("seq % 3 = 0")).repartition(6).write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    src = tmp_path / "incoming"
+    src.mkdir()
+    state = (str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    for f in files[:2]:
+        os.link(os.path.join(staged, f), src / f)
+    jobs.latest_ratings_stream(spark, str(src), state=state, max_files_per_trigger=1)
+    for f in files[2:]:
+        os.link(os.path.join(staged, f), src / f)
+    got = jobs.latest_ratings_stream(spark, str(src), state=state, max_files_per_trigger=2)
+    expected = duck(sf001).execute(loading.LATEST_RATINGS_SQL).fetchall()
+    assert_rows_equal([tuple(r) for r in got.collect()], expected)
+
+
+def test_word_counts_stream_in_batches(spark, sf001, tmp_path):
+    staged = str(tmp_path / "book")
+    spark.read.parquet(f"{sf001}/book_lines.parquet").repartition(4).write.parquet(staged)
+    got = jobs.word_counts_stream(spark, staged, state=(str(tmp_path / "t"), str(tmp_path / "c")),
+                                  max_files_per_trigger=1)
+    expected = duck(sf001).execute(text.WORD_COUNTS_SQL).fetchall()
+    assert_rows_equal([tuple(r) for r in got.collect()], expected)
