@@ -87,3 +87,20 @@ def test_catalog_names_and_adjacency_readers(spark, sf001, tmp_path):
         expected = sorted((tuple(r) for r in parse(table).collect()), key=repr)
         got = sorted((tuple(r) for r in reader(str(path)).collect()), key=repr)
         assert got == expected, name
+
+
+def test_jobs_run_on_ingested_raw_files(spark, sf001, tmp_path):
+    from cinder.plans import ratings as rjobs
+    from cinder.plans import tables as tjobs
+    people = duckdb.sql(f"SELECT id, name, age, num_friends FROM '{sf001}/people.parquet'").fetchall()
+    ratings = duckdb.sql(f"SELECT user_id, item_id, rating, ts FROM '{sf001}/ratings.parquet' "
+                         f"WHERE rating IS NOT NULL ORDER BY seq").fetchall()
+    (tmp_path / "people.csv").write_text("".join(",".join(_fmt(v) for v in r) + "\r\n" for r in people))
+    (tmp_path / "u.data").write_text("".join("\t".join(str(v) for v in r) + "\n" for r in ratings))
+    tables = str(tmp_path / "tables")
+    text_files.ingest(spark, {"people": str(tmp_path / "people.csv"), "ratings": str(tmp_path / "u.data")}, tables)
+    by_age = {r.age: r.n for r in tjobs.count_by_age(spark, tables).collect()}
+    assert by_age == dict(duckdb.sql(f"SELECT age, count(*) FROM '{sf001}/people.parquet' GROUP BY age").fetchall())
+    counts = {r.item_id: r.n for r in rjobs.item_counts(spark, tables).collect()}
+    assert counts == dict(duckdb.sql(f"SELECT item_id, count(*) FROM '{sf001}/ratings.parquet' "
+                                     f"WHERE rating IS NOT NULL GROUP BY item_id").fetchall())
