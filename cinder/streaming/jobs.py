@@ -85,8 +85,10 @@ def hourly_counts_watermark_stream(spark: SparkSession, source: str, lateness: s
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """(window_start, window_end, item_id, n): hourly counts, each hour final once the watermark passes it.
 
-    The watermark trails the largest event time seen by ``lateness``; rows older than the watermark are dropped and
-    an hour is emitted once, when it closes, so the state holds only the open hours.
+    The watermark trails the largest event time seen by ``lateness``. An hour is emitted once, when the watermark
+    passes its end, so the state holds only the open hours. A row is dropped when its event time is behind the
+    watermark in force as it arrives; Spark checks late rows against the watermark of the previous micro-batch, so
+    a row can be one batch later than the allowance and still count.
     """
     rows = read_stream(spark, source, SCHEMAS["ratings"], max_files_per_trigger)
     timed = rows.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", lateness)

@@ -115,3 +115,30 @@ def test_word_counts_stream_in_batches(spark, sf001, tmp_path):
                                   max_files_per_trigger=1)
     expected = duck(sf001).execute(text.WORD_COUNTS_SQL).fetchall()
     assert_rows_equal([tuple(r) for r in got.collect()], expected)
+
+
+def test_watermark_drops_rows_behind_it(spark, tmp_path):
+    import datetime as dt
+
+    def at(hh, mm):
+        return int(dt.datetime(2020, 1, 1, hh, mm, tzinfo=dt.timezone.utc).timestamp())
+
+    src = tmp_path / "log"
+    src.mkdir()
+    # Made-up arrivals: file 1 reaches 12:30 (watermark 11:30), file 2 brings 11:45 (within the allowance), file 3
+    # brings 09:15 (behind the watermark in force, dropped) and 15:00, which moves the watermark to 14:00.
+    arrivals = [[(1, 7, 4.0, at(10, 0), 1), (1, 7, 4.0, at(12, 30), 2)],
+                [(2, 7, 3.0, at(11, 45), 3)],
+                [(3, 7, 3.0, at(9, 15), 4), (3, 7, 5.0, at(15, 0), 5)]]
+    for n, rows in enumerate(arrivals):
+        out = str(tmp_path / f"part{n}")
+        spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long, seq long") \
+            .coalesce(1).write.parquet(out)
+        name = next(f for f in os.listdir(out) if f.endswith(".parquet"))
+        os.link(os.path.join(out, name), src / f"{n}.parquet")
+        os.utime(src / f"{n}.parquet", (1_000_000 + n, 1_000_000 + n))
+    got = jobs.hourly_counts_watermark_stream(spark, str(src), state=(str(tmp_path / "t"), str(tmp_path / "c")),
+                                              max_files_per_trigger=1)
+    hours = sorted((r.window_start.hour if r.window_start.tzinfo is None else r.window_start.hour, r.n)
+                   for r in got.collect())
+    assert hours == [(10, 1), (11, 1), (12, 1)]
