@@ -79,3 +79,45 @@ def test_latest_compaction_keeps_the_table(spark, sf001, tmp_path):
     assert not jobs.merge_latest_batch(spark, state, "p1", ratings.where("seq % 3 = 1"))
     assert jobs.merge_latest_batch(spark, state, "again", ratings)
     assert sorted(tuple(r) for r in jobs.latest_table(spark, state).collect()) == whole
+
+
+def _quarantine(spark, out):
+    return spark.read.parquet(f"{publish.current_path(spark, out)}/quarantine")
+
+
+def test_side_outputs_hold_exactly_the_rejected_rows(spark, odd, tmp_path):
+    con = duck(odd)
+    # Catalog lines without a pipe or with an unreadable id.
+    out = str(tmp_path / "titles")
+    jobs.load_titles(spark, odd, out_dir=out)
+    bad = {r.line_no: r.reason for r in _quarantine(spark, out).collect()}
+    usable = {r[0] for r in con.execute(r"""
+        SELECT line_no FROM title_lines WHERE strpos(line, '|') > 0
+          AND regexp_matches(string_split(line, '|')[1], '^[ \t\n\r\f]*[+-]?[0-9]+[ \t\n\r\f]*$')""").fetchall()}
+    everything = {r[0] for r in con.execute("SELECT line_no FROM title_lines").fetchall()}
+    assert set(bad) == everything - usable and set(bad.values()) <= {"no_pipe", "bad_id"}
+    # Node-name lines without a quote or an unreadable id.
+    out = str(tmp_path / "names")
+    jobs.load_node_names(spark, odd, out_dir=out)
+    assert _quarantine(spark, out).count() == con.execute(f"""
+        SELECT count(*) FROM name_lines WHERE line_no NOT IN (
+            SELECT line_no FROM name_lines WHERE strpos(line, '"') > 0 AND regexp_matches(
+                substr(line, 1, strpos(line, '"') - 1), '^[ \\t\\n\\r\\f]*[+-]?[0-9]+[ \\t\\n\\r\\f]*$'))""").fetchone()[0]
+    # Purchases without an amount, weather rows without a value or a real date.
+    out = str(tmp_path / "purchases")
+    kept = jobs.load_purchases(spark, odd, out_dir=out).count()
+    assert kept + _quarantine(spark, out).count() == con.execute("SELECT count(*) FROM purchases").fetchone()[0]
+    out = str(tmp_path / "weather")
+    jobs.load_weather(spark, odd, out_dir=out)
+    reasons = {r.reason for r in _quarantine(spark, out).select("reason").distinct().collect()}
+    assert reasons <= {"null_value", "bad_date"} and "null_value" in reasons
+
+
+def test_people_conflict_report(spark, odd, tmp_path):
+    out = str(tmp_path / "people")
+    jobs.load_people(spark, odd, out_dir=out)
+    got = {r.id: r.n_rows for r in _quarantine(spark, out).collect()}
+    expected = dict(duck(odd).execute("""
+        SELECT id, count(*) FROM (SELECT DISTINCT id, name, age, num_friends FROM people)
+        GROUP BY id HAVING count(*) > 1""").fetchall())
+    assert got == expected and len(expected) > 0
