@@ -129,3 +129,29 @@ def test_search_resumes_after_stop(spark, tmp_path):
     resumed = RoundStore(spark, str(tmp_path / "bfs"))
     again = gops.breadth_first(spark, edges, 1, resumed, max_depth=2)
     assert sorted(tuple(r) for r in again.distances.collect()) == [(1, 0), (2, 1), (3, 2)]
+
+
+def _stopped_copy(src, dst, rounds):
+    # Copy the first complete round folders only: what a run that stopped after them leaves behind.
+    import os
+    import shutil
+    os.makedirs(dst)
+    for r in range(rounds):
+        shutil.copytree(os.path.join(src, f"round-{r:06d}"), os.path.join(dst, f"round-{r:06d}"))
+
+
+def test_search_and_components_resume_mid_run(spark, sf01, tmp_path):
+    edges = jobs.edge_table(spark, sf01)
+    full = RoundStore(spark, str(tmp_path / "bfs_full"))
+    whole = sorted(tuple(r) for r in gops.breadth_first(spark, edges, 5306, full).distances.collect())
+    assert len(full.completed()) > 3
+    _stopped_copy(str(tmp_path / "bfs_full"), str(tmp_path / "bfs_cut"), 3)
+    resumed = gops.breadth_first(spark, edges, 5306, RoundStore(spark, str(tmp_path / "bfs_cut")))
+    assert sorted(tuple(r) for r in resumed.distances.collect()) == whole
+
+    nodes = jobs.adjacency(spark, sf01).select("node_id")
+    cc_full = RoundStore(spark, str(tmp_path / "cc_full"))
+    labels = sorted(tuple(r) for r in gops.connected_components(spark, edges, nodes, cc_full).collect())
+    _stopped_copy(str(tmp_path / "cc_full"), str(tmp_path / "cc_cut"), 2)
+    again = gops.connected_components(spark, edges, nodes, RoundStore(spark, str(tmp_path / "cc_cut")))
+    assert sorted(tuple(r) for r in again.collect()) == labels
