@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions import to_cents
-from cinder.plans.similarity import output_dir
+from cinder.session import output_dir
 from cinder.sources import lines, publish
 from cinder.sources.tables import read_table
 

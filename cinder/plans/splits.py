@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import splits as ops
 from cinder.plans.ratings import ratings_table
-from cinder.plans.similarity import output_dir
+from cinder.session import output_dir
 from cinder.sources import publish
 
 FILE_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,3 +69,8 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the work folder for one job's state or output."""
     return "/".join([work_dir(spark).rstrip("/")] + [p.strip("/") for p in parts])
 
+
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job run over ``tables_dir`` publishes its tables: a folder per job and input under the work folder."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, "tables", job, key)
