@@ -104,3 +104,16 @@ def test_jobs_run_on_ingested_raw_files(spark, sf001, tmp_path):
     counts = {r.item_id: r.n for r in rjobs.item_counts(spark, tables).collect()}
     assert counts == dict(duckdb.sql(f"SELECT item_id, count(*) FROM '{sf001}/ratings.parquet' "
                                      f"WHERE rating IS NOT NULL GROUP BY item_id").fetchall())
+
+
+def test_bad_encoding_and_empty_files(spark, tmp_path):
+    # Made-up bytes: the middle line is not valid UTF-8.
+    path = tmp_path / "mixed.txt"
+    path.write_bytes(b"1 2 3\n\xff\xfe 4\n5 6\n")
+    got = text_files.read_lines(spark, str(path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in got] == [(1, "1 2 3"), (2, None), (3, "5 6")]
+    assert [r.line for r in text_files.read_line_table(spark, str(path)).orderBy("line_no").collect()] == [
+        "1 2 3", "5 6"]
+    empty = tmp_path / "empty.data"
+    empty.write_text("")
+    assert text_files.read_ratings(spark, str(empty)).count() == 0
