@@ -60,3 +60,11 @@ def test_spread_leaves_wide_inputs_alone(spark):
     assert spread(wide) is wide
     narrow = spark.range(1000).coalesce(1)
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_pair_self_join_reuses_one_shuffle(spark, sf001):
+    from cinder.operators import similarity as sim
+    df = sim.item_similarities(spark.read.parquet(f"{sf001}/ratings.parquet"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
