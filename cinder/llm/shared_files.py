@@ -24,7 +24,7 @@ def create(folder: str, suffix: str):
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return f"{folder}/{name}", store.open_output_stream(f"{base}/{name}")
+    return f"{folder}/{name}", store.open_output_stream(f"{base}/{name}", compression=None)
 
 
 def open_file(path: str):
