@@ -82,12 +82,13 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     looks ahead within a part; the last row of each gets the head of the next part.
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Many small parts, dealt out by number: a text's words take far more memory than the text.
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.array(*[F.lit(i / parts) for i in range(1, parts)])
     found = source.agg(F.percentile_approx("id", shares, F.lit(10 * parts))).first()[0]
     placed = source.withColumn("part", _part(sorted(set(found or []))))
     order = Window.partitionBy("part").orderBy("id", "text")
-    ahead = placed.select("part", F.row_number().over(order).alias("place"), "id", "text",
+    ahead = placed.repartition(parts, "part").select("part", F.row_number().over(order).alias("place"), "id", "text",
                           F.lead("text").over(order).alias("_next"))
     # One row per part from here on, so a broadcast and a window over all of them stay small.
     first = placed.groupBy("part").agg(F.min("id").alias("id"))
