@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators.graph import large_star, small_star
-from cinder.session import work_dir
+from cinder.session import materialise
 
 #: ASCII blanks: space and the controls tab to carriage return. A word is a run of anything else.
 BLANK = r"[\x20\x09-\x0D]"
@@ -17,12 +17,6 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so a lost executor costs no recomputation."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def words(text: Column) -> Column:
     """The words of a text in order; none for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{BLANK}+"), "")
