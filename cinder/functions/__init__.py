@@ -17,8 +17,9 @@ INTEGER_TEXT = r"^[ \t\n\r\f]*([+-]?[0-9]+)[ \t\n\r\f]*$"
 
 
 def words(text: Column | str) -> Column:
-    """Array of the lower-cased words of ``text``; never holds an empty word."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0)
+    """Array of the words of ``text``, lower-cased character by character; never holds an empty word."""
+    # lower() alone would turn a capital sigma at the end of a word into another letter than elsewhere.
+    return F.regexp_extract_all(F.lower(F.translate(_col(text), "\u03a3", "\u03c3")), F.lit(WORD_PATTERN), 0)
 
 
 def ascii_label(word: Column | str) -> Column:

@@ -50,13 +50,13 @@ def top_connected(adjacency: DataFrame, names: DataFrame, k: int) -> DataFrame:
     return top.join(small_names, "node_id", "left").select("rank_no", "node_id", "name", "degree")
 
 
-def expand_frontier(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+def expand_frontier(frontier: DataFrame, adjacency: DataFrame) -> DataFrame:
     """(node_id, distance): one row per listed out-edge of each frontier node, one hop further; not deduplicated.
 
-    ``edges`` holds one row per listed neighbour entry (src, dst).
+    ``adjacency`` holds one row per line (node_id, neighbors). Whole lines meet the frontier; only matches are exploded.
     """
-    step = frontier.join(edges, frontier["node_id"] == edges["src"])
-    return step.select(F.col("dst").alias("node_id"), (F.col("distance") + 1).cast("int").alias("distance"))
+    step = adjacency.select("node_id", "neighbors").join(frontier, "node_id")
+    return step.select(F.explode("neighbors").alias("node_id"), (F.col("distance") + 1).cast("int").alias("distance"))
 
 
 @dataclass
@@ -153,6 +153,12 @@ def small_star(e: DataFrame) -> DataFrame:
     return _symmetric(spokes.unionByName(centre))
 
 
+def edge_digest(edges: DataFrame) -> tuple:
+    """Row count and order-free hashes of distinct edges (u, v); equal edge sets have equal digests."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                           F.bit_xor(F.xxhash64(F.lit(1), "u", "v"))).first())
+
+
 def connected_components(spark: SparkSession, edge_counts: DataFrame, nodes: DataFrame,
                          store: RoundStore) -> DataFrame:
     """(node_id, component): the smallest node id of each node's component, edge direction ignored.
@@ -168,8 +174,7 @@ def connected_components(spark: SparkSession, edge_counts: DataFrame, nodes: Dat
         r = store.last()
         before = store.read(r, "edges")
         store.write(r + 1, {"edges": small_star(large_star(before, distinct=False))})
-        after = store.read(r + 1, "edges")
-        if after.exceptAll(before).unionByName(before.exceptAll(after)).limit(1).count() == 0:
+        if edge_digest(store.read(r + 1, "edges")) == edge_digest(before):
             store.mark_done()
     final = store.read(store.last(), "edges")
     labels = final.groupBy("u").agg(F.min("v").alias("m")).select(

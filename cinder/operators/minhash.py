@@ -4,15 +4,10 @@ The similarity of two items is the Jaccard overlap of their rater sets, estimate
 their MinHash signatures. Candidate pairs come from LSH buckets (items agreeing on every position of a band), so
 the work scales with the number of items rather than with the users' rating histories squared.
 
-Two rules keep every step bounded no matter how the data is skewed:
-
-* Items with identical signatures form one *twin group* that stands in for all of them. All members tie on every
-  estimate, so a member's best partners from a group are that group's smallest ids; each group contributes only its
-  ``k + 1`` smallest ids, which is exact under the id tie-break.
-* A bucket holding more than ``max_bucket`` groups is never paired all-to-all. Each member is linked to the bucket's
-  ``k + 1`` smallest groups, and the bucket is split by the next band so that members agreeing on more positions
-  also meet; this repeats at most ``max_refine`` times. Every bucket therefore yields at most
-  ``max(max_bucket, k + 1)`` candidates per member.
+Items with identical signatures form one *twin group* that stands in for all of them. All members tie on every estimate,
+so a member's best partners from a group are that group's smallest ids; each group contributes only its ``k + 1``
+smallest ids, which is exact under the id tie-break. Every two groups of a bucket are compared, whatever its size; a
+large bucket is cut into chunks whose pairs spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinder.operators.similarity import pairs_within_user
+from cinder.session import materialise
+
 # 64 hash functions, each its own band: two items become candidates when any one minimum agrees, which happens with
 # probability 1 - (1 - J)^64 (96% at J = 0.05). Rater overlaps in sparse rating logs are small, so wider bands would
-# miss most true neighbours; crowded buckets are bounded by the star-and-refine rule instead.
+# miss most true neighbours.
 BANDS = 64
 ROWS_PER_BAND = 1
-MAX_BUCKET = 256
-MAX_REFINE = 3
 
 
 def signatures(ratings: DataFrame, num_hashes: int = BANDS * ROWS_PER_BAND) -> DataFrame:
@@ -41,73 +37,38 @@ def signatures(ratings: DataFrame, num_hashes: int = BANDS * ROWS_PER_BAND) -> D
     return agg.select("item_id", F.array(*[f"h{seed}" for seed in range(num_hashes)]).alias("sig"))
 
 
-def _band_key(sig: Column, first: Column, count: int, salt: Column) -> Column:
-    return F.xxhash64(salt, F.slice(sig, first + 1, F.lit(count)))
-
-
 def agreement(a: Column, b: Column) -> Column:
     """Share of equal positions of two signatures of the same length."""
     equal = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
     return F.aggregate(equal, F.lit(0), lambda acc, v: acc + v) / F.size(a)
 
 
-def candidate_groups(groups: DataFrame, k: int, bands: int = BANDS, rows: int = ROWS_PER_BAND,
-                     max_bucket: int = MAX_BUCKET, max_refine: int = MAX_REFINE) -> DataFrame:
-    """(ga, gb): pairs of twin groups (ga < gb) that share an LSH bucket.
+def candidate_groups(groups: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """(ga, gb): all pairs of twin groups (ga < gb) that share an LSH bucket.
 
-    ``groups`` holds (gid, sig) with one row per distinct signature. A bucket of at most ``max_bucket`` groups pairs
-    all its members. A larger bucket links every member to the bucket's ``k + 1`` smallest groups (a star, so no
-    member of a crowded bucket is left without candidates) and is split by the next band, up to ``max_refine`` times,
-    so that members agreeing on more positions also meet each other.
+    ``groups`` holds (gid, sig) with one row per distinct signature.
     """
-    keyed = groups.select("gid", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"), "sig")
-    # A bucket key covers ``width`` consecutive bands starting at ``band``; it starts with one band.
-    keyed = keyed.select("gid", "band", "sig", _band_key(F.col("sig"), F.col("band") * rows, rows, F.col("band"))
-                         .alias("key")).checkpoint(eager=True)
-    found = []
-    width = 1
-    while True:
-        sizes = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"))
-        small = keyed.join(sizes.where(F.col("n") <= max_bucket).select("band", "key"), ["band", "key"], "left_semi")
-        a, b = small.alias("a"), small.alias("b")
-        found.append(a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                            & (F.col("a.gid") < F.col("b.gid")))
-                     .select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")))
-        big = keyed.join(sizes.where(F.col("n") > max_bucket).select("band", "key"), ["band", "key"], "left_semi")
-        big = big.checkpoint(eager=True)
-        if big.limit(1).count() == 0:
-            break
-        by_gid = Window.partitionBy("band", "key").orderBy("gid")
-        heads = (big.select("band", "key", F.col("gid").alias("head"), F.row_number().over(by_gid).alias("_h"))
-                 .where(F.col("_h") <= k + 1).drop("_h"))
-        star = big.join(heads, ["band", "key"]).where(F.col("gid") != F.col("head"))
-        found.append(star.select(F.least("gid", "head").alias("ga"), F.greatest("gid", "head").alias("gb")))
-        if width > max_refine or width >= bands:
-            break
-        nxt_band = (F.col("band") + F.lit(width)) % F.lit(bands)
-        keyed = big.select("gid", "band", "sig", _band_key(F.col("sig"), nxt_band * rows, rows, F.col("key"))
-                           .alias("key"))
-        width += 1
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
-
-
-def approx_neighbours(ratings: DataFrame, k: int = 10, bands: int = BANDS, rows: int = ROWS_PER_BAND,
-                      max_bucket: int = MAX_BUCKET) -> DataFrame:
+    banded = groups.select("gid", "sig", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
+    key = F.xxhash64("band", F.slice("sig", F.col("band") * rows + 1, F.lit(rows)))
+    # Groups of a bucket pair up like the items of a user do.
+    members = materialise(banded.select(key.alias("user_id"), F.col("gid").alias("item_id")))
+    return pairs_within_user(members, {}, {}).select(F.col("item_a").alias("ga"), F.col("item_b").alias("gb")).distinct()
+
+
+def approx_neighbours(ratings: DataFrame, k: int = 10, bands: int = BANDS,
+                      rows: int = ROWS_PER_BAND) -> DataFrame:
     """(item_id, rank_no, other_item_id, est_jaccard): each item's k nearest items by estimated rater overlap.
 
     Ranked by estimate descending, then other item id ascending. Items with identical signatures (estimate 1.0)
     are each other's first neighbours.
     """
     sigs = signatures(ratings, bands * rows).withColumn("gid", F.xxhash64("sig"))
-    sigs = sigs.checkpoint(eager=True)
-    groups = sigs.groupBy("gid").agg(F.first("sig").alias("sig")).checkpoint(eager=True)
+    sigs = materialise(sigs)
+    groups = materialise(sigs.groupBy("gid").agg(F.first("sig").alias("sig")))
     by_id = Window.partitionBy("gid").orderBy("item_id")
     heads = (sigs.select("gid", "item_id", F.row_number().over(by_id).alias("_h"))
              .where(F.col("_h") <= k + 1).drop("_h"))
-    pairs = candidate_groups(groups, k, bands, rows, max_bucket)
+    pairs = candidate_groups(groups, bands, rows)
     g = groups.select("gid", "sig")
     scored = (pairs.join(g.select(F.col("gid").alias("ga"), F.col("sig").alias("sa")), "ga")
               .join(g.select(F.col("gid").alias("gb"), F.col("sig").alias("sb")), "gb")

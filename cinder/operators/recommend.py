@@ -12,28 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinder.operators import similarity as sim
-
-# A neighbour table at most this many rows is broadcast to the join with user histories; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+from cinder.session import materialise
 
 
 def neighbours(ratings: DataFrame, k: int = 20, min_pairs: int = 3) -> DataFrame:
     """(item_id, neighbour_id, score): each item's k best-scoring partners with enough support, checkpointed.
 
-    The table has at most k rows per item. It is materialised to the shared checkpoint folder so that its size can
-    be checked before deciding how to join it.
+    The table has at most k rows per item. It is materialised so that Spark knows its size before joining it.
     """
     sims = sim.item_similarities(ratings).where(F.col("num_pairs") >= min_pairs)
     sides = sim.both_directions(sims)
     w = Window.partitionBy("item_id").orderBy(F.desc("score"), F.desc("num_pairs"), F.asc("other_item_id"))
     top = sides.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
     table = top.select("item_id", F.col("other_item_id").alias("neighbour_id"), "score")
-    return table.checkpoint(eager=True)
-
-
-def _bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return materialise(table)
 
 
 def user_item_means(ratings: DataFrame) -> DataFrame:
@@ -54,7 +46,7 @@ def recommend(ratings: DataFrame, n: int = 10, k: int = 20, min_pairs: int = 3)
     """
     means = item_means(ratings)
     history = user_item_means(ratings).join(means, "item_id")
-    nbrs = _bounded(neighbours(ratings, k, min_pairs))
+    nbrs = neighbours(ratings, k, min_pairs)
     reach = history.join(nbrs, "item_id").select(
         "user_id", F.col("neighbour_id").alias("cand"), "score", (F.col("r") - F.col("b")).alias("dev"))
     deviations = reach.groupBy("user_id", "cand").agg(
@@ -79,7 +71,7 @@ def knn_holdout_rmse(split: DataFrame, k: int = 20, min_pairs: int = 3) -> DataF
     test = sim.rated(split.where(F.col("split") == "test")).select("user_id", "item_id", "rating")
     means = item_means(base)
     history = user_item_means(base).join(means, "item_id")
-    nbrs = _bounded(neighbours(base, k, min_pairs))
+    nbrs = neighbours(base, k, min_pairs)
     # A prediction depends only on (user, item), so each distinct test pair is predicted once.
     wanted = test.select("user_id", "item_id").distinct()
     reach = (wanted.join(nbrs, "item_id")

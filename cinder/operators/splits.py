@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinder.session import work_dir
+from cinder.session import materialise
 
 _LOCAL_BITS = 33
 TIEBREAK = "_tiebreak"
@@ -33,7 +33,6 @@ def global_ordinal(df: DataFrame, order_cols: list[str], out: str = "pos",
     per-partition counts and the final positions all come from one materialised result.
     """
     spark = df.sparkSession
-    work_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
     # monotonically_increasing_id holds the partition index in its upper bits and the row's index inside the
@@ -41,7 +40,7 @@ def global_ordinal(df: DataFrame, order_cols: list[str], out: str = "pos",
     mid = ranged.select("*", F.monotonically_increasing_id().alias("_mid"))
     numbered = mid.select("*", F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
                           F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local")).drop("_mid")
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialise(numbered)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single small window is fine here.
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
@@ -90,22 +89,25 @@ def fold_item_mean_rmse(folded: DataFrame, k: int = 5) -> DataFrame:
     """(fold, n_test, rmse) of predicting each test rating by its item's mean over the other folds.
 
     An item without training ratings is predicted by the mean of all training ratings. Training statistics of fold s
-    are the totals minus fold s's own share, so no fold is materialised k times.
+    are the totals minus fold s's own share, so no fold is materialised k times. An item's ratings in a fold share one
+    prediction p, so their squared errors add up to ``q - 2 p s + n p^2`` from their count, sum and sum of squares, and
+    no rating row is joined. Without any training rating the rmse is NULL.
     """
     rated = folded.where(F.col("rating").isNotNull())
-    per_item_fold = rated.groupBy("item_id", "fold").agg(F.sum("rating").alias("s_f"), F.count(F.lit(1)).alias("c_f"))
+    per_item_fold = rated.groupBy("item_id", "fold").agg(F.sum("rating").alias("s_f"), F.count(F.lit(1)).alias("c_f"),
+                                                         F.sum(F.col("rating") * F.col("rating")).alias("q_f"))
     per_item = per_item_fold.groupBy("item_id").agg(F.sum("s_f").alias("s_i"), F.sum("c_f").alias("c_i"))
     per_fold = rated.groupBy("fold").agg(F.sum("rating").alias("s_fold"), F.count(F.lit(1)).alias("c_fold"))
     # per_fold has one row per fold, so a window over all of it is small.
     everything = Window.partitionBy()
     global_train = per_fold.select(
-        "fold", ((F.sum("s_fold").over(everything) - F.col("s_fold"))
-                 / (F.sum("c_fold").over(everything) - F.col("c_fold"))).alias("g_mean"))
+        "fold", F.try_divide(F.sum("s_fold").over(everything) - F.col("s_fold"),
+                             F.sum("c_fold").over(everything) - F.col("c_fold")).alias("g_mean"))
     train = per_item_fold.join(per_item, "item_id").select(
-        "item_id", "fold", (F.col("s_i") - F.col("s_f")).alias("s_t"), (F.col("c_i") - F.col("c_f")).alias("c_t"))
-    test = rated.select("item_id", "fold", "rating").join(train, ["item_id", "fold"]).join(
-        F.broadcast(global_train), "fold")
+        "fold", "s_f", "c_f", "q_f", (F.col("s_i") - F.col("s_f")).alias("s_t"), (F.col("c_i") - F.col("c_f")).alias("c_t"))
+    test = train.join(F.broadcast(global_train), "fold")
     pred = F.when(F.col("c_t") > 0, F.col("s_t") / F.col("c_t")).otherwise(F.col("g_mean"))
-    err = (F.col("rating") - pred) * (F.col("rating") - pred)
-    return (test.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err)).alias("rmse"))
+    err = F.greatest(F.col("q_f") - 2 * pred * F.col("s_f") + F.col("c_f") * pred * pred, pred * 0)
+    return (test.groupBy("fold").agg(F.sum("c_f").alias("n_test"),
+                                     F.sqrt(F.sum(err) / F.sum("c_f")).alias("rmse"))
             .select(F.col("fold").cast("int").alias("fold"), "n_test", "rmse").orderBy("fold"))

@@ -174,7 +174,7 @@ def expand_frontier(spark: SparkSession, tables_dir: str, frontier: list[tuple[i
     """One search step from the frontier (default: node 5306 at distance 0), one row per listed out-edge."""
     frontier = frontier or [(5306, 0)]
     start = spark.createDataFrame(frontier, "node_id BIGINT, distance INT")
-    return ops.expand_frontier(start, lines.edges(read_table(spark, tables_dir, "graph_lines")))
+    return ops.expand_frontier(F.broadcast(start), adjacency(spark, tables_dir))
 
 
 def _search(spark: SparkSession, tables_dir: str, source: int, target: int | None,

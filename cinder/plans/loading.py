@@ -174,14 +174,10 @@ def latest_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def latest_ratings(spark: SparkSession, tables_dir: str, n_batches: int = 4, state_dir: str | None = None) -> DataFrame:
     """Upsert the rating log, in arriving seq-range batches, into each user's current rating per item."""
+    from cinder.sources.deltas import unmerged_batches
+
     state_dir = _out(spark, "latest_ratings_deltas", tables_dir, state_dir)
-    ratings = read_table(spark, tables_dir, "ratings")
-    bounds = ratings.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is not None:
-        lo, hi = int(bounds[0]), int(bounds[1])
-        width = (hi - lo) // n_batches + 1
-        for i in range(n_batches):
-            start, stop = lo + i * width, lo + (i + 1) * width
-            merge_latest_batch(spark, state_dir, f"seq-{start}-{stop}",
-                               ratings.where((F.col("seq") >= start) & (F.col("seq") < stop)))
-    return latest_table(spark, state_dir)
+    folder, batches = unmerged_batches(spark, state_dir, read_table(spark, tables_dir, "ratings"), n_batches)
+    for batch_id, rows in batches:
+        merge_latest_batch(spark, folder, batch_id, rows)
+    return latest_table(spark, folder)

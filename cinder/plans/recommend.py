@@ -15,10 +15,9 @@ def user_recommendations(spark: SparkSession, tables_dir: str, n: int = 10, k: i
     return ops.recommend(ratings_table(spark, tables_dir), n, k, min_pairs)
 
 
-def holdout_item_knn_rmse(spark: SparkSession, tables_dir: str, k: int = 20, min_pairs: int = 3,
-                          max_test: int = 100000) -> DataFrame:
-    """RMSE of neighbourhood predictions on each user's first ten ratings, trained on the rest."""
-    split = splits.holdout_split(ratings_table(spark, tables_dir), 1, 10, max_test)
+def holdout_item_knn_rmse(spark: SparkSession, tables_dir: str, k: int = 20, min_pairs: int = 3) -> DataFrame:
+    """RMSE of neighbourhood predictions on each user's first ten ratings, trained on the rest; every one of them is scored."""
+    split = splits.holdout_split(ratings_table(spark, tables_dir), 1, 10)
     return ops.knn_holdout_rmse(split, k, min_pairs)
 
 

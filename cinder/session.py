@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
@@ -34,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "cinder",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state lives on disk, not in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -65,6 +68,12 @@ def work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared work folder, so a lost executor costs no recomputation."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the work folder for one job's state or output."""
     return "/".join([work_dir(spark).rstrip("/")] + [p.strip("/") for p in parts])

@@ -31,17 +31,14 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     """(line_no, value): one row per line of the text files at ``path``, numbered from 1 in file order.
 
     UTF-8 files go through the text source; a line that is not valid UTF-8 becomes NULL instead of failing the read.
-    Other encodings (for example ISO-8859-1) go through the CSV source with that charset, one unquoted column per
-    line; that source skips empty lines. Both stay splittable, so a large file is read by many tasks.
+    ``encoding`` may be any charset that keeps ASCII line ends, for example ISO-8859-1: the text source cuts the bytes
+    into lines, and these are decoded. Files stay splittable, so a large file is read by many tasks.
     """
+    raw = spark.read.format("text").load(path)
     if _is_utf8(encoding):
-        raw = spark.read.format("text").load(path)
         value = F.try_validate_utf8(F.col("value"))
     else:
-        raw = (spark.read.format("csv").options(encoding=encoding, sep="\u0000", quote="", escape="",
-                                                 header="false", multiLine="false")
-               .schema("value STRING").load(path))
-        value = F.col("value")
+        value = F.decode(F.col("value").cast("binary"), encoding)
     positioned = raw.select(value.alias("value"), F.col("_metadata.file_path").alias("_file"),
                             F.col("_metadata.file_block_start").alias("_block"),
                             F.monotonically_increasing_id().alias("_pos"))

@@ -28,7 +28,7 @@ def test_degrees_and_merge(spark):
 def test_expand_and_search(spark, tmp_path):
     adj = lines.adjacency(_graph(spark))
     frontier = spark.createDataFrame([(1, 0)], "node_id long, distance int")
-    step = sorted(tuple(r) for r in gops.expand_frontier(frontier, lines.edges(_graph(spark))).collect())
+    step = sorted(tuple(r) for r in gops.expand_frontier(frontier, lines.adjacency(_graph(spark))).collect())
     assert step == [(2, 1), (3, 1), (3, 1)]
     edges = gops.edge_list(adj)
     run = gops.breadth_first(spark, edges, 1, RoundStore(spark, str(tmp_path / "a")))

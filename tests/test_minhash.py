@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinder.operators import minhash
+from cinder.operators import minhash, similarity
 
 
 def _clustered(spark):
@@ -31,11 +31,13 @@ def _jaccard(rows):
     return {(a, b): len(raters[a] & raters[b]) / len(raters[a] | raters[b]) for a in raters for b in raters if a != b}
 
 
-@pytest.mark.parametrize("max_bucket", [256, 2])
-def test_neighbours_are_true_near_items(spark, max_bucket):
+@pytest.mark.parametrize("chunk", [1024, 2])
+def test_neighbours_are_true_near_items(spark, chunk, monkeypatch):
+    # Cutting large buckets into chunks changes no result.
+    monkeypatch.setattr(similarity.pairs_within_user, "__defaults__", (chunk,))
     ratings = _clustered(spark)
     exact = _jaccard([tuple(r) for r in ratings.collect()])
-    got = minhash.approx_neighbours(ratings, k=3, max_bucket=max_bucket).collect()
+    got = minhash.approx_neighbours(ratings, k=3).collect()
     by_item = {}
     for r in got:
         by_item.setdefault(r.item_id, []).append(r)
@@ -43,11 +45,7 @@ def test_neighbours_are_true_near_items(spark, max_bucket):
         if item % 10 >= 8:
             continue
         nbrs = by_item[item]
-        if max_bucket >= 256:
-            assert [r.rank_no for r in nbrs] == [1, 2, 3]
-        else:
-            # Crowded buckets are split by further bands, so fewer candidates may survive; those must still be near.
-            assert 1 <= len(nbrs) <= 3
+        assert [r.rank_no for r in nbrs] == [1, 2, 3]
         for r in nbrs:
             assert r.other_item_id // 10 == item // 10
             assert abs(r.est_jaccard - exact[(item, r.other_item_id)]) <= 0.3

@@ -117,3 +117,11 @@ def test_bad_encoding_and_empty_files(spark, tmp_path):
     empty = tmp_path / "empty.data"
     empty.write_text("")
     assert text_files.read_ratings(spark, str(empty)).count() == 0
+
+
+def test_other_encodings_keep_blank_lines(spark, tmp_path):
+    from cinder.sources.text_files import read_lines
+
+    (tmp_path / "latin.txt").write_bytes("caf\u00e9\n\n  \nna\u00efve\n".encode("latin-1"))
+    rows = read_lines(spark, str(tmp_path / "latin.txt"), "ISO-8859-1").orderBy("line_no").collect()
+    assert [tuple(r) for r in rows] == [(1, "caf\u00e9"), (2, ""), (3, "  "), (4, "na\u00efve")]
