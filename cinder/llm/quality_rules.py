@@ -107,7 +107,7 @@ def sound_probabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int
 
     Expectation-maximisation: a rule's accuracy is the share of its votes that the present probabilities confirm, and
     the votes, weighed by accuracy, give the next probabilities. An abstention says nothing. A rule is right more
-    often than not, and most documents are sound; patterns without a vote against are sound for certain.
+    often than not, and half to nine tenths of documents are sound; patterns without a vote against are sound for certain.
     """
     accuracy, prior = [0.9] * max((len(v) for v, _ in patterns), default=0), 0.8
     sound: dict[tuple[int, ...], float] = {}
@@ -120,7 +120,7 @@ def sound_probabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int
             cast = sum(n for v, n in patterns if v[j] != ABSTAIN)
             accuracy[j] = min(0.999, max(0.55, (right + 9) / (cast + 10)))
         total = sum(n for _, n in patterns)
-        prior = min(0.99, max(0.5, sum(n * sound[v] for v, n in patterns) / max(total, 1)))
+        prior = min(0.9, max(0.5, sum(n * sound[v] for v, n in patterns) / max(total, 1)))
     return sound
 
 
