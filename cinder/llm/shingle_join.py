@@ -28,8 +28,8 @@ from cinder.llm.common import components, materialise, read
 
 #: Parts are cut into PIECES, of which one may hold a difference.
 PIECES = 3
-#: Parts beyond the least number, so that sets need not meet on pieces that are empty in both.
-SPARE = 3
+#: Parts beyond the least number, and one more for so many parts: sets then need not meet on pieces empty in both.
+SPARE, SPARE_EVERY = 3, 32
 SKETCH_BITS = 2048
 #: Sets and shingles that one side of a block comparison holds on average.
 BLOCK_SETS = 2000
@@ -96,7 +96,8 @@ def signatures(s: np.ndarray, bands: Bands) -> np.ndarray:
             out.append(mix(s.sum(dtype=np.uint64, keepdims=True) + np.array([b], dtype=np.uint64) * _STEP))
             continue
         least = k // 2 + 1
-        parts = least + SPARE
+        spare = SPARE + least // SPARE_EVERY
+        parts = least + spare
         # The set is sorted by hash, so equal ranges of the hash domain are runs of it.
         piece = ((s >> np.uint64(32)) * np.uint64(parts * PIECES) >> np.uint64(32)).astype(np.int64)
         ends = np.searchsorted(piece, np.arange(parts * PIECES + 1))
@@ -112,8 +113,8 @@ def signatures(s: np.ndarray, bands: Bands) -> np.ndarray:
             empty |= none
             where = np.arange(parts, dtype=np.uint64) * np.uint64(8) + np.uint64(c)
             made.append((mix(chosen + where * _STEP + np.array([b], dtype=np.uint64) * _MIX[0]), none))
-        # More than SPARE parts agree on some choice, so at least one of them isn't empty unless too many are.
-        keep_empty = empty.sum() > SPARE
+        # More than ``spare`` parts agree on some choice, so at least one of them isn't empty unless too many are.
+        keep_empty = empty.sum() > spare
         out += [m if keep_empty else m[~none] for m, none in made]
     return np.concatenate(out)
 
@@ -201,9 +202,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     nodes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
 
-    met = (encoded.select(F.explode("signatures").alias("signature"), "node")
-           .repartition("signature").sortWithinPartitions("signature", "node")
-           .mapInArrow(_meet, "`group` BIGINT, node BIGINT").distinct())
+    met = materialise(encoded.select(F.explode("signatures").alias("signature"), "node")
+                      .repartition("signature").sortWithinPartitions("signature", "node")
+                      .mapInArrow(_meet, "`group` BIGINT, node BIGINT").distinct())
     members = materialise(met.unionByName(met.select("group", F.col("group").alias("node")).distinct())
                           .join(nodes, "node"))
     blocks = members.groupBy("group").agg(F.greatest(
