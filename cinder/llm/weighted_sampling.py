@@ -11,6 +11,8 @@ All steps are built-in expressions over rows of words. A text's words stay in it
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,13 +67,15 @@ def readable(ranks: Column) -> Column:
     return F.coalesce(F.array_join(digits, ""), F.lit(""))
 
 
-def _part(bounds: list, first: int = 0) -> Column:
-    """``first`` plus the number of bounds below the id, by halving."""
+def _part(bounds: list[int]) -> Column:
+    """The number of ascending bounds below the id, found in two steps so that many bounds stay cheap."""
     if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    return F.when(F.col("id") <= bounds[middle], _part(bounds[:middle], first)).otherwise(
-        _part(bounds[middle + 1:], first + middle + 1))
+        return F.lit(0)
+    step = math.isqrt(len(bounds)) + 1
+    array = lambda numbers: F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+    below = lambda numbers: F.size(F.filter(numbers, lambda x: x < F.col("id")))
+    start = F.greatest(below(array(bounds[::step])) - 1, F.lit(0)) * step
+    return start + below(F.slice(array(bounds), start + 1, F.lit(step)))
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
