@@ -28,12 +28,14 @@ from cinder.llm.common import components, materialise, read
 
 #: Parts are cut into PIECES, of which one may hold a difference.
 PIECES = 3
-#: Parts beyond the least number, and one more for so many parts: sets then need not meet on pieces empty in both.
-SPARE, SPARE_EVERY = 3, 32
+#: Parts beyond the least number, and one more for so many parts: sets then need not meet on their emptiest pieces.
+SPARE, SPARE_EVERY = 3, 3
 SKETCH_BITS = 2048
 #: Sets and shingles that one side of a block comparison holds on average.
 BLOCK_SETS = 2000
 BLOCK_SHINGLES = 1_000_000
+#: Signatures that a task gathers before it hands them on.
+SIGNED_ROWS = 200_000
 
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -104,38 +106,54 @@ def signatures(s: np.ndarray, bands: Bands) -> np.ndarray:
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(s ^ _STEP), dtype=np.uint64)])
         held = np.diff(ends).reshape(parts, PIECES)
         value = np.diff(sums[ends]).reshape(parts, PIECES)
-        made, empty = [], np.zeros(parts, dtype=bool)
+        made, weights = [], []
         for c, pick in enumerate(combinations(range(PIECES), PIECES - 1)):
             chosen = value[:, pick[0]] * _MIX[0]
             for p in pick[1:]:
                 chosen = (chosen ^ value[:, p]) * _MIX[1]
-            none = held[:, pick].sum(axis=1) == 0
-            empty |= none
             where = np.arange(parts, dtype=np.uint64) * np.uint64(8) + np.uint64(c)
-            made.append((mix(chosen + where * _STEP + np.array([b], dtype=np.uint64) * _MIX[0]), none))
-        # More than ``spare`` parts agree on some choice, so at least one of them isn't empty unless too many are.
-        keep_empty = empty.sum() > spare
-        out += [m if keep_empty else m[~none] for m, none in made]
+            made.append(mix(chosen + where * _STEP + np.array([b], dtype=np.uint64) * _MIX[0]))
+            weights.append(held[:, pick].sum(axis=1))
+        # Similar sets agree on some choice in more than ``spare`` parts. Each set may leave out choices lighter than a
+        # bound that at most ``spare`` of its parts fall below: the set with the higher bound still has an agreeing
+        # choice that reaches it, and so the other set has it too. Light choices make unlike sets meet by chance.
+        weight = np.stack(weights)
+        bound = np.partition(weight.min(axis=0), spare)[spare]
+        out.append(np.stack(made)[weight >= bound])
     return np.concatenate(out)
 
 
-def _encode(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n_shingles, node, signatures) per document; of copies in a task, only the first carries signatures."""
-    bands, seen = Bands(percent), set()
+def _sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, n_shingles, node) per document; no node for an empty set."""
+    for batch in batches:
+        sets = [shingle_set(text.as_py(), n) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(map(len, sets), pa.int64()),
+             pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())], ["id", "n_shingles", "node"])
+
+
+def _sign(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(signature, node) for every signature of every set; of copies in a task, only the first is signed."""
+    bands, seen, found, held = Bands(percent), set(), [], 0
+
+    def batch_of(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([made for _, made in rows]).view(np.int64)),
+             pa.array(np.repeat([node for node, _ in rows], [len(made) for _, made in rows]))], ["signature", "node"])
+
     for batch in batches:
-        sizes, nodes, found = [], [], []
         for text in batch.column(1):
             s = shingle_set(text.as_py(), n)
-            node = node_of(s) if len(s) else None
-            found.append(signatures(s, bands) if len(s) and node not in seen else np.empty(0, dtype=np.uint64))
+            if not len(s) or (node := node_of(s)) in seen:
+                continue
             seen.add(node)
-            sizes.append(len(s))
-            nodes.append(node)
-        ends = np.cumsum([0] + [len(f) for f in found]).astype(np.int32)
-        values = np.concatenate(found).view(np.int64) if found else np.empty(0, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["id", "n_shingles", "node", "signatures"])
+            found.append((node, signatures(s, bands)))
+            held += len(found[-1][1])
+            if held >= SIGNED_ROWS:
+                yield batch_of(found)
+                found, held = [], 0
+    if found:
+        yield batch_of(found)
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +214,12 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     Repeated rows come back as often as they are given. Other columns are ignored. ``percent`` lies below 100.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    encoded = materialise(source.mapInArrow(
-        lambda b: _encode(words, percent, b), "id BIGINT, n_shingles BIGINT, node BIGINT, signatures ARRAY<BIGINT>"))
-    sets = encoded.select("id", "n_shingles", "node")
+    sets = materialise(source.mapInArrow(lambda b: _sets(words, b), "id BIGINT, n_shingles BIGINT, node BIGINT"))
     nodes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
 
-    met = materialise(encoded.select(F.explode("signatures").alias("signature"), "node")
+    # Signatures take more room than the texts, so they go straight into the shuffle and aren't kept.
+    met = materialise(source.mapInArrow(lambda b: _sign(words, percent, b), "signature BIGINT, node BIGINT")
                       .repartition("signature").sortWithinPartitions("signature", "node")
                       .mapInArrow(_meet, "`group` BIGINT, node BIGINT").distinct())
     members = materialise(met.unionByName(met.select("group", F.col("group").alias("node")).distinct())
