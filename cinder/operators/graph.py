@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators.ratings import ranked
+from cinder.session import materialise
 from cinder.sources.rounds import RoundStore
 
 
@@ -122,6 +123,24 @@ def search_progress(distances: DataFrame, edges: DataFrame, last_round: int, tar
                          F.coalesce("target_hits", F.lit(0)).cast("bigint").alias("target_hits"))
 
 
+def shortest_path(edges: DataFrame, distances: DataFrame, target: int) -> DataFrame:
+    """(hop, node_id) along a shortest path from the source of ``distances`` to ``target``; no row if it isn't reached.
+
+    Of equally short paths, the one with the smaller node id where they first differ. Steps back level by level from the
+    target: each node of a level keeps the least of the paths that its out-edges open, so a level is one join and one
+    aggregate, and only nodes that lead to the target are carried on.
+    """
+    end = distances.where(F.col("node_id") == target)
+    found = end.first()
+    paths = end.select("node_id", F.array("node_id").alias("path"))
+    for level in range(found["distance"] - 1 if found else -1, -1, -1):
+        here = distances.where(F.col("distance") == level).select(F.col("node_id").alias("src"))
+        ahead = edges.join(paths.withColumnRenamed("node_id", "dst"), "dst").join(here, "src", "left_semi")
+        paths = materialise(ahead.groupBy("src").agg(F.min("path").alias("path")).select(
+            F.col("src").alias("node_id"), F.concat(F.array("src"), "path").alias("path")))
+    return paths.select(F.posexplode("path").alias("hop", "node_id"))
+
+
 def undirected_edges(edge_counts: DataFrame) -> DataFrame:
     """(u, v): each listed edge in both directions, self-loops dropped, distinct."""
     e = edge_counts.where(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v"))

@@ -77,3 +77,15 @@ def rated_items_without_title(ratings: DataFrame, names: DataFrame) -> DataFrame
     """(item_id, n): rated items that no usable catalog line names, with their rating row counts."""
     counted = item_counts(ratings)
     return counted.join(names.select("item_id"), "item_id", "left_anti")
+
+
+def genre_trends(ratings: DataFrame, item_genres: DataFrame) -> DataFrame:
+    """(year, genre, n_ratings, avg_rating) per UTC calendar year; a rating counts in each genre of its item.
+
+    Ratings are summed per item and year before they meet the genres, so a much-rated item joins as a few rows.
+    """
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86400).cast("int")))
+    sums = ratings.where(F.col("rating").isNotNull()).groupBy("item_id", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return sums.join(item_genres, "item_id").groupBy("year", "genre").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))

@@ -51,3 +51,18 @@ def min_temperature(weather: DataFrame, kind: str = "TMIN") -> DataFrame:
 
 def max_temperature(weather: DataFrame, kind: str = "TMAX") -> DataFrame:
     return station_extreme(weather, kind, True, "max_temp_f")
+
+
+def monthly_climate(weather: DataFrame) -> DataFrame:
+    """(station_id, month, avg_max_f, avg_min_f, rain_mm, n_days) from readings that passed their checks.
+
+    Exact repeats count once; a measure without readings in the month is NULL.
+    """
+    is_kind = {kind: F.col("obs_type").contains(kind) for kind in ("TMAX", "TMIN", "PRCP")}
+    sound = weather.where(F.col("value").isNotNull() & F.col("q_flag").isNull()
+                          & (is_kind["TMAX"] | is_kind["TMIN"] | is_kind["PRCP"])).distinct()
+    mean = lambda kind: F.avg(F.when(is_kind[kind], tenths_c_to_f("value")))
+    return sound.groupBy("station_id", F.substring("obs_date", 1, 6).alias("month")).agg(
+        mean("TMAX").alias("avg_max_f"), mean("TMIN").alias("avg_min_f"),
+        (F.sum(F.when(is_kind["PRCP"], F.col("value"))) * F.lit(0.1)).alias("rain_mm"),
+        F.countDistinct("obs_date").alias("n_days"))

@@ -198,6 +198,14 @@ def degrees_of_separation(spark: SparkSession, tables_dir: str, source: int = 53
     return ends.join(found, "target", "left").select("source", "target", "distance")
 
 
+def connection_path(spark: SparkSession, tables_dir: str, source: int = 5306, target: int = 14) -> DataFrame:
+    """(hop, node_id, name): the chain of named nodes along the shortest path between two nodes."""
+    path = ops.shortest_path(edge_table(spark, tables_dir), _search(spark, tables_dir, source, target).distances, target)
+    # A path has one row per hop.
+    named = names(spark, tables_dir).join(F.broadcast(path.select("node_id")), "node_id", "left_semi")
+    return path.join(named, "node_id", "left").select("hop", "node_id", "name").orderBy("hop")
+
+
 def bfs_progress(spark: SparkSession, tables_dir: str, source: int = 5306, target: int = 14) -> DataFrame:
     """Per search round: frontier size, edges followed and edges that hit the target."""
     if source == target:

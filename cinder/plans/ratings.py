@@ -62,6 +62,20 @@ RATED_ITEMS_WITHOUT_TITLE_SQL = f"""
     GROUP BY item_id
 """
 
+# A rating counts once in each genre of its item; of an id's full catalog lines the largest line_no wins.
+GENRE_TRENDS_SQL = rf"""
+    WITH f AS (SELECT line_no, string_split(line, '|') AS f FROM title_lines),
+    t AS (SELECT line_no, f[6:24] AS flags,
+                 TRY_CAST(NULLIF(regexp_extract(f[1], '^[ \t\n\r\f]*([+-]?[0-9]+)[ \t\n\r\f]*$', 1), '') AS BIGINT) AS item_id
+          FROM f WHERE len(f) >= 24),
+    i AS (SELECT item_id, arg_max(flags, line_no) AS flags FROM t WHERE item_id IS NOT NULL GROUP BY item_id),
+    g AS (SELECT item_id, unnest(flags) AS flag,
+                 unnest(string_split('{"|".join(lines.GENRES).replace("'", "''")}', '|')) AS genre FROM i)
+    SELECT CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year, genre, count(*) AS n_ratings,
+           avg(rating) AS avg_rating
+    FROM ratings JOIN g USING (item_id) WHERE flag = '1' AND rating IS NOT NULL GROUP BY ALL
+"""
+
 
 def ratings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ratings")
@@ -109,3 +123,9 @@ def item_average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rated_items_without_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated items the catalog gives no usable title."""
     return ops.rated_items_without_title(ratings_table(spark, tables_dir), item_names_table(spark, tables_dir))
+
+
+def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each genre is rated, and how well, year by year."""
+    genres = lines.item_genres(read_table(spark, tables_dir, "title_lines"))
+    return ops.genre_trends(read_table(spark, tables_dir, "ratings"), genres)

@@ -37,6 +37,17 @@ MAX_TEMPERATURE_SQL = """
     FROM weather WHERE contains(obs_type, 'TMAX') AND value IS NOT NULL GROUP BY station_id
 """
 
+MONTHLY_CLIMATE_SQL = """
+    WITH w AS (SELECT DISTINCT * FROM weather
+               WHERE value IS NOT NULL AND q_flag IS NULL AND regexp_matches(obs_type, 'TMAX|TMIN|PRCP'))
+    SELECT station_id, substr(obs_date, 1, 6) AS month,
+           avg(value * 0.1::DOUBLE * 1.8 + 32.0) FILTER (WHERE contains(obs_type, 'TMAX')) AS avg_max_f,
+           avg(value * 0.1::DOUBLE * 1.8 + 32.0) FILTER (WHERE contains(obs_type, 'TMIN')) AS avg_min_f,
+           sum(value * 0.1::DOUBLE) FILTER (WHERE contains(obs_type, 'PRCP')) AS rain_mm,
+           count(DISTINCT obs_date) AS n_days
+    FROM w GROUP BY ALL
+"""
+
 
 def teenagers(spark: SparkSession, tables_dir: str, lo: int = 13, hi: int = 19) -> DataFrame:
     """People aged lo to hi, both included; copies stay copies."""
@@ -71,3 +82,8 @@ def min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
 def max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's highest maximum temperature in °F."""
     return ops.max_temperature(read_table(spark, tables_dir, "weather"))
+
+
+def monthly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's mean highs and lows and total rain, month by month."""
+    return ops.monthly_climate(read_table(spark, tables_dir, "weather"))

@@ -36,6 +36,21 @@ def item_names(title_lines: DataFrame) -> DataFrame:
     return parsed.groupBy("item_id").agg(F.max_by("name", "line_no").alias("name"))
 
 
+#: The genres that the catalog's flags stand for, in the order of its fields from the sixth on.
+GENRES = ["unknown", "Action", "Adventure", "Animation", "Children's", "Comedy", "Crime", "Documentary", "Drama",
+          "Fantasy", "Film-Noir", "Horror", "Musical", "Mystery", "Romance", "Sci-Fi", "Thriller", "War", "Western"]
+
+
+def item_genres(title_lines: DataFrame) -> DataFrame:
+    """(item_id, genre) per genre of each item; of an id's lines that hold all flags the largest line_no wins."""
+    fields = F.split(F.col("line"), r"\|", -1)
+    flagged = title_lines.where(F.size(fields) >= 5 + len(GENRES)).select(
+        "line_no", parse_integer(F.get(fields, 0)).alias("item_id"), F.slice(fields, 6, len(GENRES)).alias("flags"))
+    latest = flagged.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.max_by("flags", "line_no").alias("flags"))
+    pairs = F.arrays_zip(F.col("flags").alias("flag"), F.array(*map(F.lit, GENRES)).alias("genre"))
+    return latest.select("item_id", F.explode(pairs).alias("g")).where("g.flag = '1'").select("item_id", "g.genre")
+
+
 def parse_name_lines(name_lines: DataFrame) -> DataFrame:
     """(line_no, line) -> (line_no, node_id, name, reason) for lines of the form ``id "NAME"``.
 

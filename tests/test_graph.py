@@ -85,6 +85,32 @@ def test_searches_match_brute_force(spark, request, which):
     assert [tuple(r) for r in jobs.bfs_progress(spark, tables).collect()] == progress
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_connection_path_matches_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    back = defaultdict(list)
+    for u, vs in _graph(tables)[0].items():
+        for v in vs:
+            back[v].append(u)
+    left, _ = _bfs(back, 14)  # hops still to go from each node
+    adj, path = _graph(tables)[0], [5306] if 5306 in left else []
+    while path and path[-1] != 14:
+        path.append(min(v for v in adj[path[-1]] if left.get(v) == left[path[-1]] - 1))
+    got = jobs.connection_path(spark, tables).collect()
+    assert [(r.hop, r.node_id) for r in got] == list(enumerate(path))
+    names = dict(duck(tables).execute(jobs.NODE_NAMES_SQL).fetchall())
+    assert [r.name for r in got] == [names.get(n) for n in path]
+    assert [r.node_id for r in jobs.connection_path(spark, tables, 14, 14).collect()] == [14]
+
+
+def test_shortest_path_takes_smaller_ids_and_may_be_empty(spark):
+    # Two equally short ways from 1 to 9; the second hop of the first is the larger one.
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 8), (3, 4), (8, 9), (4, 9)], "src long, dst long")
+    reached = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 2), (8, 2), (9, 3)], "node_id long, distance int")
+    assert [r.node_id for r in gops.shortest_path(edges, reached, 9).orderBy("hop").collect()] == [1, 2, 8, 9]
+    assert gops.shortest_path(edges, reached, 77).count() == 0
+
+
 def test_components_match_union_find(spark, sf01):
     adj, nodes = _graph(sf01)
     parent = {n: n for n in nodes}

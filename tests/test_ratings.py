@@ -17,6 +17,7 @@ CASES = [
     (jobs.item_popularity, jobs.ITEM_POPULARITY_SQL, True),
     (jobs.item_average_rating, jobs.ITEM_AVERAGE_RATING_SQL, False),
     (jobs.rated_items_without_title, jobs.RATED_ITEMS_WITHOUT_TITLE_SQL, False),
+    (jobs.genre_trends, jobs.GENRE_TRENDS_SQL, False),
 ]
 
 
