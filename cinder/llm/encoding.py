@@ -11,9 +11,11 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Adjacent blanks of any kind, or a blank at either end.
 IRREGULAR = re.compile(r"\s\s|\A\s|\s\Z")
@@ -73,6 +75,15 @@ class PieceEncoder:
         return out
 
 
+def by_size(batches: Iterable[pa.RecordBatch], column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut where a column's texts pass another ``most`` bytes; split into pieces, texts take far more room."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def threaded_batches(tokenizer) -> Callable[[list[str]], list[list[int]]]:
     """The tokenizer's own multithreaded batch encoding, without special tokens."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")

@@ -18,13 +18,15 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from cinder.llm.common import read
-from cinder.llm.encoding import PieceEncoder, opening_tokens, threaded_batches, tokenizer_path
+from cinder.llm.encoding import PieceEncoder, by_size, opening_tokens, threaded_batches, tokenizer_path
 
 MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Texts per task that are also encoded by SentencePiece itself.
 CHECKED = 8
+#: Distinct pieces that a worker remembers, here and for its later tasks.
+KEPT = 100_000
 
 
 def parse(model: bytes):
@@ -78,7 +80,7 @@ class Codec:
         message, tokenizer = parse(model), build(model)
         self.reference = SentencePieceProcessor(model_proto=model)
         batches = threaded_batches(tokenizer)
-        self.encoder = PieceEncoder(batches, opening_tokens(tokenizer, MARKER), joint="")
+        self.encoder = PieceEncoder(batches, opening_tokens(tokenizer, MARKER), joint="", max_pieces=KEPT)
         plain = message.normalizer_spec.add_dummy_prefix and tokenizer.pre_tokenizer is not None
         self.encode = self.encoder.encode if plain else lambda texts: [
             np.array(ids, dtype="<u4").tobytes() for ids in batches([t or "" for t in texts])]
@@ -118,7 +120,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, checked = codec(model), False
-        for batch in batches:
+        for batch in by_size(batches, 1):
             texts = batch.column(1).to_pylist()
             if not checked:
                 own.check(texts[:CHECKED])
