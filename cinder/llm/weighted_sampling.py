@@ -1,10 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of words, each weighing as often as it occurs. Per hash function every word draws gamma-distributed
-numbers that depend on the word alone, and from these and its weight a rank; the word of least rank is the sample. Two
-documents draw the same sample with a probability equal to the generalised Jaccard similarity of their bags, the
-sum of lesser weights over the sum of greater ones. A fingerprint lists the least rank per hash function: equal ranks
-mean equal samples, so the share of equal places estimates the similarity.
+A document is a bag of words, each weighing as often as it occurs. Every occurrence of a word, numbered from 1, draws a
+hash per hash function that depends on the word and the number alone; the least one is the sample. Weights are whole
+numbers, so two documents draw the same sample with a probability equal to the generalised Jaccard similarity of their
+bags, the sum of lesser weights over the sum of greater ones. A fingerprint lists the least hash per hash function: the
+share of equal places estimates the similarity, with a standard error of at most 1 / (2 sqrt(places)).
 
 All steps are built-in expressions over rows of words. A text's words stay in its own partition.
 """
@@ -19,27 +19,7 @@ from pyspark.sql import functions as F
 from cinder.llm.common import materialise, read, words
 
 #: Hash functions, and so places in a fingerprint.
-SAMPLES = 16
-_BITS = 21
-
-
-def _uniform(bits: Column, place: int) -> Column:
-    """One of three numbers in (0, 1) that the bits of a hash give."""
-    part = F.shiftrightunsigned(bits, place * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1))
-    return (part + 0.5) / float(1 << _BITS)
-
-
-def rank(word: Column, log_weight: Column, seed: int) -> Column:
-    """The logarithm of a word's rank under one hash function.
-
-    With r and c gamma-distributed of shape 2 and b uniform, t = floor(ln(weight) / r + b) is the same for weights that
-    lie close together, and the rank c / exp(r (t - b) + r) depends on the word and t only.
-    """
-    one, two = F.xxhash64(word, F.lit(2 * seed)), F.xxhash64(word, F.lit(2 * seed + 1))
-    r = -F.ln(_uniform(one, 0) * _uniform(one, 1))
-    c = -F.ln(_uniform(two, 0) * _uniform(two, 1))
-    b = _uniform(one, 2)
-    return F.ln(c) - r * (F.floor(log_weight / r + b) - b + 1)
+SAMPLES = 64
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -50,8 +30,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", samp
     """
     counted = (texts.select(*keys, F.explode(words(F.col(text_col))).alias("w"))
                .select(*keys, F.xxhash64("w").alias("w")).groupBy(*keys, "w").agg(F.count(F.lit(1)).alias("n")))
-    weighed = counted.select(*keys, "w", F.ln("n").alias("n"))
-    least = weighed.groupBy(*keys).agg(*[F.min(rank(F.col("w"), F.col("n"), i)).alias(f"r{i}") for i in range(samples)])
+    numbers = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n")))
+    each = counted.select(*keys, "w", numbers.alias("k")).select(*keys, F.xxhash64("w", "k").alias("w"))
+    least = each.groupBy(*keys).agg(*[F.min(F.xxhash64("w", F.lit(i))).alias(f"r{i}") for i in range(samples)])
     return least.select(*keys, F.array(*[f"r{i}" for i in range(samples)]).alias("ranks"))
 
 

@@ -24,11 +24,12 @@ def test_collision_rate_is_weighted_jaccard(spark):
         b = a[:i * 2] + rng.choices([f"w{k}" for k in range(60)], k=120 - i * 2)
         pairs.append((i, " ".join(a), " ".join(b)))
     rows = [(i, v, t) for i, *two in pairs for v, t in enumerate(two)]
-    prints = ws.fingerprints(spark.createDataFrame(rows, "i INT, v INT, text STRING"), ["i", "v"], samples=64)
+    prints = ws.fingerprints(spark.createDataFrame(rows, "i INT, v INT, text STRING"), ["i", "v"])
     wide = prints.groupBy("i").pivot("v", [0, 1]).agg(F.first("ranks"))
     got = {r.i: r.s for r in wide.select("i", ws.likeness(F.col("0"), F.col("1")).alias("s")).collect()}
     errors = [got[i] - similarity(a, b) for i, a, b in pairs]
     assert abs(sum(errors) / len(errors)) < 0.03 and max(map(abs, errors)) < 0.25
+    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.07
 
 
 def test_documents_and_edited_copies(spark, tmp_path):
