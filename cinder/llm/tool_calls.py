@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinder.llm.common import materialise
@@ -61,21 +61,41 @@ def errors(tools: dict[str, dict[str, tuple[str, bool]]]) -> Column:
     return F.array_compact(F.array(*found))
 
 
+def _firsts(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The first of ``rows`` under each id, in the order of ``columns``, and all others with ``why`` they are none.
+
+    Others repeat an id or have none. Rows that are equal in all columns count once.
+    """
+    order, row = Window.partitionBy(*KEY).orderBy(*columns), F.struct(*columns)
+    placed = materialise(rows.dropna(subset=KEY).select(
+        *KEY, *columns, F.row_number().over(order).alias("_place"), row.eqNullSafe(F.lag(row).over(order)).alias("_same"))
+        .where(~F.col("_same")))
+    plain = rows.select(*KEY, *columns)
+    nameless = plain.where(F.col("conv_id").isNull() | F.col("call_id").isNull()).distinct()
+    return placed.where("_place = 1").select(plain.columns), placed.where("_place > 1").select(
+        *plain.columns, F.lit("repeated").alias("why")).unionByName(nameless.withColumn("why", F.lit("no_id")))
+
+
 def link(calls: DataFrame, results: DataFrame, tools: dict[str, dict[str, tuple[str, bool]]]) -> DataFrame:
     """(conv_id, call_id, turn, depth, status, errors, json) for every call, and for every result without one.
 
     ``calls`` holds conv_id, call_id, turn, name, arguments (JSON text) and follows; ``results`` conv_id, call_id and
-    content. ``status`` is linked, no_result or no_call. Of repeated calls or results under one id, the first by turn and
-    then by text counts; rows without an id are left out. ``json`` has sorted keys and no blanks at all levels.
-    Within a conversation, (depth, turn, call_id) is an order in which every call follows those it needs.
+    content. Of several calls or results under one id, the first by turn and then by text is linked: ``status`` is
+    linked, no_result or no_call. Each other one has a row of its own without a depth, as repeated_call or
+    repeated_result, and each one without an id as no_id_call or no_id_result. Only exact repeats are left out.
+    ``json`` has sorted keys and no blanks at all levels.
+    Within a conversation, (depth, turn, call_id) is an order in which every linked call follows those it needs.
     """
-    once = lambda rows, *columns: rows.dropna(subset=KEY).groupBy(*KEY).agg(
-        F.min(F.struct(*columns)).alias("s")).select(*KEY, "s.*")
-    ordered = with_depth(materialise(once(calls, "turn", "name", "arguments", "follows")))
-    parsed = ordered.withColumn("arguments", F.try_parse_json("arguments")).withColumn("errors", errors(tools))
-    joined = parsed.withColumn("_call", F.lit(True)).join(
-        once(results, "content").withColumn("_result", F.lit(True)), KEY, "full")
+    first_calls, other_calls = _firsts(calls, "turn", "name", "arguments", "follows")
+    first_results, other_results = _firsts(results, "content")
+    joined = with_depth(first_calls).withColumn("_call", F.lit(True)).join(
+        first_results.withColumn("_result", F.lit(True)), KEY, "full")
     status = F.when(F.col("_call").isNull(), "no_call").when(F.col("_result").isNull(), "no_result").otherwise("linked")
+    others = other_calls.select("*", F.concat("why", F.lit("_call")).alias("status"), F.lit(True).alias("_call")).unionByName(
+        other_results.withColumn("status", F.concat("why", F.lit("_result"))), allowMissingColumns=True)
+    every = joined.withColumn("status", status).drop("_result").unionByName(others.drop("why"), allowMissingColumns=True)
+    parsed = every.withColumn("arguments", F.try_parse_json("arguments"))
     text = F.to_json(F.struct("arguments", "call_id", "name", F.col("content").alias("result")),
                      {"ignoreNullFields": "false"})
-    return joined.select(*KEY, "turn", "depth", status.alias("status"), "errors", text.alias("json"))
+    return parsed.select(*KEY, "turn", "depth", "status", F.when(F.col("_call"), errors(tools)).alias("errors"),
+                         text.alias("json"))
