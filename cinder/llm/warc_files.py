@@ -7,6 +7,7 @@ record that refers to the first one.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import struct
 import uuid
@@ -54,6 +55,20 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
+def measured(data: bytes) -> dict:
+    """What a record holds: length and digest of a response's payload as read, those in the header of a revisit.
+
+    A response whose payload differs from its header is an error.
+    """
+    fields, payload = parse(data)
+    told = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha256:")
+    if fields["WARC-Type"] == "response" and told != (len(payload), hashlib.sha256(payload).hexdigest()):
+        raise ValueError(f"the payload of page {fields['X-Page-ID']} differs from its header")
+    refers = fields.get("X-Refers-To-Page")
+    return {"page_id": int(fields["X-Page-ID"]), "payload_bytes": told[0], "payload_digest": told[1],
+            "record_type": fields["WARC-Type"], "refers_to": None if refers is None else int(refers)}
+
+
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary of what the records share; of very few or very short ones, their own bytes."""
     try:
@@ -140,16 +155,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                rows = []
                 with shared_files.open_file(path) as stream:
-                    for data in read_archive(stream):
-                        fields, _ = parse(data)
-                        refers = fields.get("X-Refers-To-Page")
-                        rows.append({"page_id": int(fields["X-Page-ID"]),
-                                     "payload_bytes": int(fields["X-Payload-Length"]),
-                                     "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-                                     "record_type": fields["WARC-Type"],
-                                     "refers_to": None if refers is None else int(refers)})
+                    rows = [measured(data) for data in read_archive(stream)]
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                     ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                     ("record_type", pa.string()), ("refers_to", pa.int64())]))

@@ -6,6 +6,8 @@ import hashlib
 import io
 import random
 
+import pytest
+
 from cinder.llm import warc_files as wf
 
 
@@ -39,3 +41,17 @@ def test_payloads_round_trip():
         assert wf.write_archive(out, map(wf.record, pages)) == n
         out.seek(0)
         assert [wf.parse(r)[1] for r in wf.read_archive(out)] == [p["payload"] for p in pages]
+
+
+def test_changed_payloads_are_found(spark, tmp_path):
+    # The page and its damage are made up for the test.
+    payload = b"<p>one page</p>"
+    whole = wf.record({"page_id": 7, "url": "u", "digest": hashlib.sha256(payload).hexdigest(), "refers_to": None,
+                       "payload_bytes": len(payload), "payload": payload})
+    for name, data in (("whole", whole), ("changed", whole.replace(b"one page", b"two page"))):
+        with open(tmp_path / name, "wb") as out:
+            wf.write_archive(out, iter([data]))
+    listed = lambda name: wf.read_archives(spark.createDataFrame([(f"{tmp_path}/{name}",)], "path STRING")).collect()
+    assert [r.page_id for r in listed("whole")] == [7]
+    with pytest.raises(Exception, match="page 7 differs from its header"):
+        listed("changed")
