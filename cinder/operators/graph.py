@@ -28,7 +28,7 @@ def node_degrees(adjacency: DataFrame) -> DataFrame:
 
 
 def merge_adjacency(adjacency: DataFrame) -> DataFrame:
-    """(node_id, neighbors): all neighbour entries of a node's lines in one ascending list, repeats kept."""
+    """(node_id, neighbors): all neighbour entries of a node's lines in one ascending list, repeats and NULLs kept."""
     merged = adjacency.groupBy("node_id").agg(F.flatten(F.collect_list("neighbors")).alias("neighbors"))
     return merged.select("node_id", F.sort_array("neighbors").alias("neighbors"))
 

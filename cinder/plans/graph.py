@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators import graph as ops
+from cinder.operators import influence
 from cinder.sources import lines, publish
 from cinder.sources.rounds import RoundStore, input_fingerprint
 from cinder.sources.tables import read_table, spread, table_path
@@ -128,8 +129,8 @@ def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each heading node's neighbour entries from all its lines, in one sorted list."""
-    return ops.merge_adjacency(adjacency(spark, tables_dir))
+    """Each heading node's neighbour entries from all its lines, in one sorted list; an unreadable entry is NULL."""
+    return ops.merge_adjacency(heads(spark, tables_dir))
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,3 +222,9 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = (adjacency(spark, tables_dir).select("node_id")
              .unionByName(edges.select(F.col("dst").alias("node_id"))))
     return ops.connected_components(spark, edges, nodes, store)
+
+
+def node_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every node's influence: being listed by influential nodes counts for more. The values sum to 1."""
+    store = RoundStore.for_job(spark, "influence", _fingerprint(spark, tables_dir), {})
+    return influence.node_influence(spark, edge_table(spark, tables_dir), adjacency(spark, tables_dir), store)

@@ -95,12 +95,12 @@ def parse_graph_lines(graph_lines: DataFrame) -> DataFrame:
 
 
 def heading_lines(graph_lines: DataFrame) -> DataFrame:
-    """(line_no, node_id, n_neighbors) for every line whose first token is an integer, counting all further tokens.
+    """(line_no, node_id, neighbors, n_neighbors) for every line whose first token is an integer.
 
-    Degrees count neighbour tokens as listed, so a line keeps its count even if some neighbour token is unreadable.
+    Degrees and merged lists count neighbour tokens as listed, so a line keeps them all even if some are unreadable;
+    those are NULL in ``neighbors``.
     """
-    return parse_graph_lines(graph_lines).where(F.col("node_id").isNotNull()).select(
-        "line_no", "node_id", "n_neighbors")
+    return parse_graph_lines(graph_lines).where(F.col("node_id").isNotNull()).drop("ok")
 
 
 def adjacency(graph_lines: DataFrame) -> DataFrame:

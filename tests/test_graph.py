@@ -181,3 +181,13 @@ def test_search_and_components_resume_mid_run(spark, sf01, tmp_path):
     _stopped_copy(str(tmp_path / "cc_full"), str(tmp_path / "cc_cut"), 2)
     again = gops.connected_components(spark, edges, nodes, RoundStore(spark, str(tmp_path / "cc_cut")))
     assert sorted(tuple(r) for r in again.collect()) == labels
+
+
+def test_merged_lists_are_as_long_as_degrees(spark, tmp_path):
+    # Made-up lines with tokens that are no numbers.
+    rows = [(1, "5 3 x 1"), (2, "5 2"), (3, "oops 4"), (4, "6"), (5, " \t")]
+    spark.createDataFrame(rows, "line_no long, line string").write.parquet(f"{tmp_path}/graph_lines.parquet")
+    merged = {r.node_id: r.neighbors for r in jobs.merge_adjacency(spark, str(tmp_path)).collect()}
+    assert merged == {5: [None, 1, 2, 3], 6: []}
+    degrees = {r.node_id: r.degree for r in jobs.node_degrees(spark, str(tmp_path)).collect()}
+    assert degrees == {n: len(found) for n, found in merged.items()}
