@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinder.operators import recommend as ops
-from cinder.operators import splits
+from cinder.operators import rating_model, splits
 from cinder.plans.ratings import ratings_table
+from cinder.session import output_dir
 
 
 def user_recommendations(spark: SparkSession, tables_dir: str, n: int = 10, k: int = 20,
@@ -25,3 +27,12 @@ def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     """Each item's k nearest items by estimated rater overlap (MinHash LSH), without scoring every co-rated pair."""
     from cinder.operators import minhash
     return minhash.approx_neighbours(ratings_table(spark, tables_dir), k)
+
+
+def train_rating_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predictions for each user's 11th to 20th ratings, from a saved model that learned from all their other ratings."""
+    split = splits.holdout_split(ratings_table(spark, tables_dir), 11, 20).where(F.col("rating").isNotNull())
+    learned = rating_model.fit(split.where(F.col("split") == "base"))
+    snapshot = learned.save(model_dir or output_dir(spark, "rating_model", tables_dir))
+    held_out = split.where(F.col("split") == "test").select("user_id", "item_id", "rating", "seq")
+    return rating_model.RatingModel.load(spark, snapshot).predict(held_out)
