@@ -38,6 +38,12 @@ def parse_integer(text: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def parse_number(text: Column | str) -> Column:
+    """``text`` read as a DOUBLE if it is a decimal number such as -3, 4.5 or .25, outer white space aside; else NULL."""
+    digits = F.regexp_extract(_col(text), r"^[ \t\n\r\f]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))[ \t\n\r\f]*$", 1)
+    return F.when(digits != "", digits.try_cast("double"))
+
+
 def tenths_c_to_f(tenths: Column | str) -> Column:
     """Tenths of a degree Celsius to degrees Fahrenheit, as ``v * 0.1 * 1.8 + 32.0`` in double precision."""
     return _col(tenths).cast("double") * F.lit(0.1) * F.lit(1.8) + F.lit(32.0)

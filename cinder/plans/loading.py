@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinder.functions import to_cents
 from cinder.session import output_dir
-from cinder.sources import lines, publish
+from cinder.sources import lines, publish, raw_files
 from cinder.sources.tables import read_table
 
 LOAD_RATINGS_SQL = "SELECT * FROM ratings WHERE rating IN (1.0, 2.0, 3.0, 4.0, 5.0)"
@@ -138,6 +138,14 @@ def load_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{snapshot}/data")
 
 
+def ingest_raw_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every line of the landing zone's files, in the typed table of its layout or in a quarantine; none is lost."""
+    files = read_table(spark, tables_dir, "raw_files")
+    snapshot = raw_files.ingest(files, _out(spark, "raw_files", tables_dir, out_dir))
+    stored = spark.read.schema(raw_files.parse(files).schema).parquet(f"{snapshot}/lines")
+    return stored.select("file_id", "line_no", "layout", "usable", "fields")
+
+
 def merge_latest_batch(spark: SparkSession, state_dir: str, batch_id: str, batch: DataFrame) -> bool:
     """Upsert one batch of rating rows into the kept latest-ratings table; False if the batch was merged before.
 

@@ -16,6 +16,7 @@ SCHEMAS: dict[str, str] = {
     "graph_lines": "line_no BIGINT, line STRING",
     "name_lines": "line_no BIGINT, line STRING",
     "book_lines": "line_no BIGINT, value STRING",
+    "raw_files": "file_id BIGINT, layout STRING, encoding STRING, content BINARY",
 }
 
 
