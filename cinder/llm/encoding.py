@@ -3,7 +3,7 @@
 Both kinds of tokenizer used here split a text before every single space that follows a non-blank, and never merge
 across such a split. A text is therefore the concatenation of its space-separated pieces, each encoded alone. Natural
 text repeats most pieces, so each worker encodes a piece once, in multithreaded batches, and looks it up afterwards.
-Texts with adjacent blanks, where the rule doesn't hold, are encoded whole.
+Texts with adjacent blanks, where the rule doesn't hold, are encoded whole, as are texts that hold a special token.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Adjacent blanks of any kind, or a blank at either end.
-IRREGULAR = re.compile(r"\s\s|\A\s|\s\Z")
+IRREGULAR = r"\s\s|\A\s|\s\Z"
+#: Bytes that a remembered piece takes besides its text and ids, about.
+OVERHEAD = 150
 
 
 class PieceEncoder:
@@ -26,14 +28,15 @@ class PieceEncoder:
 
     ``encode_batch`` takes a list of strings and returns their id lists. ``opens_piece`` says by id whether a token
     begins with the tokenizer's word marker; ``joint`` is what precedes every piece but the first: a space for
-    tokenizers that keep it, nothing for those that put a marker before every text. Pieces seen among the last
-    ``max_pieces`` to twice as many distinct ones are remembered; forgetting changes speed but no result.
+    tokenizers that keep it, nothing for those that put a marker before every text. Texts that hold one of ``special``
+    are encoded whole. Remembered pieces take up to twice ``room`` bytes; forgetting changes speed but no result.
     """
 
     def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]], opens_piece: np.ndarray, joint: str,
-                 max_pieces: int = 600_000):
+                 special: Iterable[str] = (), room: int = 24 << 20):
         self.encode_batch, self.opens_piece, self.joint = encode_batch, opens_piece, joint
-        self.max_pieces = max_pieces
+        self.irregular = re.compile("|".join([IRREGULAR, *map(re.escape, special)]))
+        self.room, self.taken = room, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -56,19 +59,20 @@ class PieceEncoder:
         """One byte string of ids per text; NULL and empty texts have none."""
         texts = [t or "" for t in texts]
         out: list[bytes] = [b""] * len(texts)
-        whole = [i for i, t in enumerate(texts) if IRREGULAR.search(t)]
+        whole = [i for i, t in enumerate(texts) if self.irregular.search(t)]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
         skip = set(whole)
         split = {i: t.split(" ") for i, t in enumerate(texts) if t and i not in skip}
         heads = list({p[0] for p in split.values()})
         head_ids = dict(zip(heads, self._ids(heads)))
-        if len(self.known) > self.max_pieces:
-            self.known, self.older = {}, self.known
+        if self.taken > self.room:
+            self.known, self.older, self.taken = {}, self.known, 0
         new = set().union(*(p[1:] for p in split.values())).difference(self.known)
         again = new.intersection(self.older)
         self.known.update((p, self.older[p]) for p in again)
         self._learn(list(new - again))
+        self.taken += sum(len(p) + len(self.known[p]) + OVERHEAD for p in new)
         look = self.known.__getitem__
         for i, pieces in split.items():
             out[i] = head_ids[pieces[0]] + b"".join(map(look, pieces[1:]))
@@ -92,16 +96,18 @@ def threaded_batches(tokenizer) -> Callable[[list[str]], list[list[int]]]:
 
 
 @functools.lru_cache(maxsize=1)
-def byte_level_encoder(tokenizer_json: str) -> PieceEncoder:
-    """An encoder for a byte-level BPE tokenizer file; special tokens written in a text are ordinary text.
+def byte_level_encoder(tokenizer_json: str, special_as_text: bool = False) -> PieceEncoder:
+    """An encoder for a byte-level BPE tokenizer file.
 
-    A Python worker keeps it, with the pieces it knows, for its later tasks.
+    A special token written in a text gets its own id, as the library has it, or with ``special_as_text`` those of
+    ordinary text. A Python worker keeps the encoder, with the pieces it knows, for its later tasks.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return PieceEncoder(threaded_batches(tokenizer), opening_tokens(tokenizer, "\u0120"), joint=" ")
+    tokenizer.encode_special_tokens = special_as_text
+    special = [] if special_as_text else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return PieceEncoder(threaded_batches(tokenizer), opening_tokens(tokenizer, "\u0120"), joint=" ", special=special)
 
 
 def opening_tokens(tokenizer, marker: str) -> np.ndarray:

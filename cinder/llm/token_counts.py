@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.llm.common import materialise, read
-from cinder.llm.encoding import byte_level_encoder, read_text, tokenizer_path
+from cinder.llm.encoding import by_size, byte_level_encoder, read_text, tokenizer_path
 
 #: Lengths that one bucket of the two-level suffix sums covers.
 BUCKET = 1024
@@ -24,7 +24,7 @@ def length_histogram(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     """(n_tokens, n_docs): how many documents have each encoded length; NULL and empty texts have length 0."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in by_size(batches, 0):
             lengths, n = np.unique([len(ids) // 4 for ids in encoder.encode(batch.column(0).to_pylist())],
                                    return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(lengths.astype(np.int64)), pa.array(n.astype(np.int64))],

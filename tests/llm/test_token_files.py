@@ -30,13 +30,14 @@ def test_simple8b_packs():
     assert len(words) == 1024
 
 
-def test_pieces_encode_like_whole_texts():
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_pieces_encode_like_whole_texts(special_as_text):
     from tokenizers import Tokenizer
 
     source = read_text(tokenizer_path("byte_bpe_50k.json"))
     plain = Tokenizer.from_str(source)
-    plain.encode_special_tokens = True
-    for text, ids in zip(ODD, byte_level_encoder(source).encode(ODD)):
+    plain.encode_special_tokens = special_as_text
+    for text, ids in zip(ODD, byte_level_encoder(source, special_as_text).encode(ODD)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
@@ -50,7 +51,6 @@ def test_files_hold_every_document_in_order(spark, tmp_path, monkeypatch, chunk)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: tuple(r)[1:] for r in token_files.document_token_files(spark, str(tmp_path)).collect()}
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     start, expected = 0, {}
     for i in sorted(texts):
         ids = plain.encode(texts[i] or "", add_special_tokens=False).ids + [0]
