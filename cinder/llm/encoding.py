@@ -110,6 +110,43 @@ def byte_level_encoder(tokenizer_json: str, special_as_text: bool = False) -> Pi
     return PieceEncoder(threaded_batches(tokenizer), opening_tokens(tokenizer, "\u0120"), joint=" ", special=special)
 
 
+def byte_level_alphabet() -> dict[str, int]:
+    """The byte behind each character of a byte-level token: printable ones stand for themselves, others lie from U+0100 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def byte_level_tokens(tokenizer_json: str) -> list[bytes]:
+    """By id, the bytes of a byte-level BPE's tokens."""
+    from tokenizers import Tokenizer
+
+    vocab, byte = Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True), byte_level_alphabet()
+    tokens = [b""] * (max(vocab.values()) + 1)
+    for token, i in vocab.items():
+        tokens[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+    return tokens
+
+
+def plain_encoding(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """A byte-level BPE tokenizer file on the tiktoken library, which is twice as fast on texts that repeat few words.
+
+    Special tokens in a text are ordinary text. Needs a vocabulary whose ids follow the order of its merges.
+    """
+    import json
+
+    import tiktoken
+
+    model = json.loads(tokenizer_json)["model"]
+    made = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if any(model["vocab"][token] != 256 + i for i, token in enumerate(made)):
+        raise ValueError("the vocabulary's ids don't follow its merges")
+    tokens = byte_level_tokens(tokenizer_json)[:256 + len(made)]
+    split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    own = tiktoken.Encoding("plain", pat_str=split, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    return lambda text: own.encode_to_numpy(text, disallowed_special=())
+
+
 def opening_tokens(tokenizer, marker: str) -> np.ndarray:
     """By id, whether the token begins with the word marker."""
     vocab = tokenizer.get_vocab(with_added_tokens=True)

@@ -18,32 +18,15 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from cinder.llm import shared_files
 from cinder.llm.common import read
-from cinder.llm.encoding import byte_level_encoder, by_size, read_text, tokenizer_path
-from cinder.llm.piece_tokenizer import BYTE, MARKER, codec, parse, read_model
+from cinder.llm.encoding import by_size, byte_level_tokens, plain_encoding, read_text, tokenizer_path
+from cinder.llm.piece_tokenizer import BYTE, MARKER, parse, read_model
 
 #: Bytes of text that are aligned together.
-BATCH_BYTES = 2 << 20
-
-
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level token: printable ones stand for themselves, others lie from U+0100 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def byte_level_tokens(tokenizer_json: str) -> pa.Array:
-    """By id, the bytes of a byte-level BPE's tokens."""
-    from tokenizers import Tokenizer
-
-    vocab, byte = Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True), byte_level_alphabet()
-    tokens = [b""] * (max(vocab.values()) + 1)
-    for token, i in vocab.items():
-        tokens[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-    return pa.array(tokens, pa.binary())
+BATCH_BYTES = 1 << 20
 
 
 def piece_tokens(model: bytes) -> pa.Array:
@@ -62,10 +45,10 @@ class Side:
     at: np.ndarray         # where it ends in the batch
 
     @classmethod
-    def of(cls, encoded: list[bytes], tokens: pa.Array) -> tuple["Side", list[bytes]]:
+    def of(cls, encoded: list[np.ndarray], tokens: pa.Array) -> tuple["Side", list[bytes]]:
         """The side, and the bytes that the tokens of each document stand for together."""
-        bounds = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<u4")))
+        bounds = np.cumsum([0] + [len(ids) for ids in encoded])
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(encoded)))
         ids, doc = lists.flatten(), pc.list_parent_indices(lists)
         parts = tokens.take(ids)
         at = pc.cumulative_sum(pc.binary_length(parts).cast(pa.int64()))
@@ -101,8 +84,8 @@ def group_texts(a: Side, b: Side, cuts: np.ndarray, labels: pa.Array, first_b: i
 
 class Aligner:
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.a, self.b = byte_level_encoder(tokenizer_json, special_as_text=True), codec(model)
-        self.a_tokens, self.b_tokens = byte_level_tokens(tokenizer_json), piece_tokens(model)
+        self.a, self.b = plain_encoding(tokenizer_json), SentencePieceProcessor(model_proto=model)
+        self.a_tokens, self.b_tokens = pa.array(byte_level_tokens(tokenizer_json), pa.binary()), piece_tokens(model)
         label = lambda n, end: [f"{i}{c}" for i in range(n) for c in ("," , end)]
         self.labels = pa.array(label(len(self.a_tokens), "|") + label(len(self.b_tokens), ";"), pa.large_string())
 
@@ -110,11 +93,13 @@ class Aligner:
         """Columns with one entry per text, and the batch's distinct id ``pairs`` (a, b, n) that ``codes`` refer to."""
         texts = [t or "" for t in texts]
         spaced = [" " + t if t else "" for t in texts]
-        encoded = self.a.encode(spaced), self.b.encode(texts)
-        joined = [Side.of(e, tokens)[1] for e, tokens in zip(encoded, (self.a_tokens, self.b_tokens))]
-        exact = [x == y == t.encode("utf-8", "surrogatepass") for x, y, t in zip(*joined, spaced)]
-        a, b = (Side.of([ids if ok else b"" for ids, ok in zip(e, exact)], tokens)[0]
-                for e, tokens in zip(encoded, (self.a_tokens, self.b_tokens)))
+        encoded = ([self.a(t) for t in spaced], [np.array(self.b.encode(t), dtype=np.uint32) for t in texts])
+        sides = [Side.of(ids, tokens) for ids, tokens in zip(encoded, (self.a_tokens, self.b_tokens))]
+        exact = [x == y == t.encode("utf-8") for x, y, t in zip(sides[0][1], sides[1][1], spaced)]
+        if not all(exact):
+            sides = [Side.of([ids if ok else ids[:0] for ids, ok in zip(e, exact)], tokens)
+                     for e, tokens in zip(encoded, (self.a_tokens, self.b_tokens))]
+        (a, _), (b, _) = sides
         found = links(a, b)
         place_a, place_b = found["a"].to_numpy(), found["b"].to_numpy()
         pair = pa.array(a.ids[place_a].astype(np.int64) << 32 | b.ids[place_b]).dictionary_encode()
