@@ -7,20 +7,12 @@ item or station costs the same memory as any other and still merges map-side bef
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinder.functions import tenths_c_to_f, words
 
-# The per-partition summary runs in Python workers; shipping this module's functions by value means the workers
-# need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # HyperLogLog with 2^14 registers: relative standard error about 0.8%; small sets stay in exact list mode.
 HLL_LG_K = 14
 
@@ -42,54 +34,15 @@ def approx_station_median(weather: DataFrame, kind: str = "TMIN", accuracy: int
         F.percentile_approx("temp_f", 0.5, accuracy).alias("median_temp_f"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with ``counters`` slots.
-
-    Yields the surviving (word, count) pairs and one row with word NULL carrying the partition's token count and its
-    total decrement. Every word's true count in the partition lies between its summary count and that count plus
-    the decrement, and the decrement is at most tokens / (counters + 1).
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        decrement = 0
-        tokens = 0
-        for pdf in batches:
-            tokens += len(pdf)
-            acc = acc.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * counters:
-                acc, cut = _prune(acc, counters)
-                decrement += cut
-        acc, cut = _prune(acc, counters)
-        decrement += cut
-        out = pd.DataFrame({"word": acc.index.astype(object), "c": acc.values.astype("int64"),
-                            "tokens": 0, "decrement": 0})
-        tail = pd.DataFrame({"word": [None], "c": [0], "tokens": [tokens], "decrement": [decrement]})
-        yield pd.concat([out, tail], ignore_index=True)
-    return summarize
-
-
-def _prune(acc: pd.Series, counters: int) -> tuple[pd.Series, int]:
-    if len(acc) <= counters:
-        return acc, 0
-    cut = int(acc.nlargest(counters + 1).iloc[-1])
-    kept = acc - cut
-    return kept[kept > 0], cut
-
-
 def approx_top_words(lines: DataFrame, error: float = 0.001, text_col: str = "value") -> DataFrame:
     """(word, n_est) for the frequent words, with N the number of word occurrences and e = ``error``.
 
-    Per partition a Misra-Gries summary keeps ceil(1/e) counters; summaries are summed per word and the partitions'
-    decrements D (at most eN in total) are added back, so true <= n_est <= true + eN. Words with n_est > 2eN are
-    reported: that includes every word above 2eN and excludes every word below eN. Only the summaries, at most
-    ceil(1/e) rows per partition, are shuffled.
+    One frequent-items sketch per task, merged by Spark, holds enough counters that true <= n_est <= true + eN. Words
+    with n_est > 2eN are reported: every word above 2eN and none below eN. There are fewer than 1/e of them.
     """
-    counters = math.ceil(1.0 / error)
-    toks = lines.select(F.explode(words(text_col)).alias("word"))
-    summaries = toks.mapInPandas(_misra_gries(counters), "word STRING, c LONG, tokens LONG, decrement LONG")
-    summaries = summaries.cache()
-    totals = summaries.agg(F.sum("tokens").alias("n"), F.sum("decrement").alias("d")).first()
-    n_tokens, decrement = int(totals["n"] or 0), int(totals["d"] or 0)
-    per_word = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("c"))
-    estimates = per_word.select("word", (F.col("c") + F.lit(decrement)).alias("n_est"))
-    return estimates.where(F.col("n_est") > F.lit(2 * error * n_tokens))
+    occurrences = lines.select(F.explode(words(text_col)).alias("word"))
+    # A sketch is off by at most 3.5 N over its size.
+    top = f"approx_top_k(word, {math.ceil(1 / error)}, {math.ceil(3.5 / error)})"
+    found = occurrences.agg(F.count(F.lit(1)).alias("n"), F.expr(top).alias("top"))
+    return found.select("n", F.inline("top")).where(F.col("count") > 2 * error * F.col("n")).select(
+        F.col("item").alias("word"), F.col("count").alias("n_est"))

@@ -55,28 +55,9 @@ def test_top_words_bounds(spark, sf01, error):
         assert exact[word] <= est <= exact[word] + error * n
 
 
-def test_misra_gries_prunes_with_bound(spark):
+def test_one_frequent_word_among_many_rare_ones(spark):
     # Made-up skewed token stream: one heavy word among many singletons, spread over several partitions.
     rows = [("heavy",)] * 400 + [(f"w{i}",) for i in range(600)]
     lines = spark.createDataFrame(rows, "value string").repartition(4)
     got = {r.word: r.n_est for r in aops.approx_top_words(lines, error=0.05).collect()}
     assert 400 <= got["heavy"] <= 450 and len(got) == 1
-
-
-def test_summary_function_travels_by_value(tmp_path):
-    # Workers must not need this package importable: unpickle the summary in a process that cannot import it.
-    import os
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    blob = tmp_path / "fn.pkl"
-    blob.write_bytes(cloudpickle.dumps(aops._misra_gries(10)))
-    code = ("import pickle, pandas as pd; f = pickle.load(open(%r, 'rb')); "
-            "out = next(f(iter([pd.DataFrame({'word': ['a', 'b', 'a']})]))); print(sorted(zip(out.word.astype(str), out.c)))"
-            % str(blob))
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    run = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), env=env, capture_output=True, text=True)
-    assert run.returncode == 0, run.stderr
-    assert "('a', 2)" in run.stdout and "('b', 1)" in run.stdout
