@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "cinder",
@@ -69,9 +70,19 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared work folder, so a lost executor costs no recomputation."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and kept in the shared work folder, so a lost executor costs no recomputation.
+
+    Nothing reads the shuffles behind it again, so their files go at once instead of filling the executors' disks.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        # A frame follows the settings in force when it was made.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
