@@ -1,9 +1,9 @@
 """Document quality by weak supervision: rules that vote or abstain, combined by how far each can be trusted.
 
-Rules look at symbols, capitals, repetition and the like; each votes for or against a document, or abstains. No rule
-rejects a document alone. Expectation-maximisation over the counts of vote patterns estimates how sound and unsound
-documents vote, and from that each document's probability of being sound. Documents that no rule votes against
-anchor the sound class, so a clean table keeps all of its documents.
+Rules look at symbols, repetition, word lengths and the like; each votes for or against a document, or abstains. No rule
+decides alone: its threshold may be strict and hit sound documents too. Expectation-maximisation over the counts of vote
+patterns estimates how often each rule votes against sound and against unsound documents, and from that each
+document's probability of being sound. A rule that unsound documents pass as often as sound ones thereby loses its say.
 
 Only built-in expressions run over the documents. Spark's driver sees one row per vote pattern, at most
 3 ** len(RULES) of them.
@@ -87,13 +87,18 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 #: By rule: when it votes against a document, and when in favour; else it abstains.
 RULES = {
-    "symbols": ("m.n_symbols > 0.25 * m.n_words", "false"),
-    "marks": ("m.n_marks > 0.4 * m.n_words", "false"),
-    "shouts": ("m.n_shouts > 0.4 * m.n_words", "false"),
-    "repeats": ("m.n_repeat_words > 0.3 * m.n_words", "false"),
-    "lines": ("m.n_dup_lines > 0.02 * m.n_words", "false"),
-    "prose": ("false", "m.n_marks < 0.3 * m.n_words AND m.n_repeat_words < 0.1 * m.n_words"),
+    "symbols": ("m.n_symbols > 0.1 * m.n_words", "m.n_symbols <= 0.02 * m.n_words"),
+    "marks": ("m.n_marks > 0.25 * m.n_words", "m.n_marks <= 0.2 * m.n_words"),
+    "shouts": ("m.n_shouts > 0.1 * m.n_words", "m.n_shouts <= 0.02 * m.n_words"),
+    "repeats": ("m.n_repeat_words > 0.1 * m.n_words", "m.n_repeat_words <= 0.02 * m.n_words"),
+    "lines": ("m.n_dup_lines > 0.03 * m.n_words", "m.n_dup_lines = 0"),
+    "lengths": ("m.word_chars NOT BETWEEN 3 * m.n_words AND 7 * m.n_words",
+                "m.word_chars BETWEEN 4 * m.n_words AND 6 * m.n_words"),
 }
+#: What is assumed before any votes are seen: the share of sound documents, and how often a vote on a sound or an
+#: unsound one is against it. The assumption weighs as much as BELIEF times all documents, so that a table without
+#: unsound documents isn't split in two.
+SOUND, AGAINST_SOUND, AGAINST_UNSOUND, BELIEF = 0.8, 0.05, 0.5, 0.1
 
 
 def votes(rules: dict[str, tuple[str, str]]) -> Column:
@@ -105,22 +110,26 @@ def votes(rules: dict[str, tuple[str, str]]) -> Column:
 def sound_probabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The probability of being sound for each vote pattern, from how many documents have it.
 
-    Expectation-maximisation: a rule's accuracy is the share of its votes that the present probabilities confirm, and
-    the votes, weighed by accuracy, give the next probabilities. An abstention says nothing. A rule is right more
-    often than not, and half to nine tenths of documents are sound; patterns without a vote against are sound for certain.
+    Expectation-maximisation: the present probabilities tell how often each rule votes against sound and unsound
+    documents, and these rates give the next probabilities. An abstention says nothing.
     """
-    accuracy, prior = [0.9] * max((len(v) for v, _ in patterns), default=0), 0.8
+    belief = BELIEF * sum(n for _, n in patterns)
+    share, rates = SOUND, [(AGAINST_SOUND, AGAINST_UNSOUND)] * max((len(v) for v, _ in patterns), default=0)
     sound: dict[tuple[int, ...], float] = {}
-    for _ in range(rounds):
+    for _ in range(rounds if patterns else 0):
         for v, _ in patterns:
-            odds = math.log(prior / (1 - prior)) + sum(x * math.log(a / (1 - a)) for x, a in zip(v, accuracy))
-            sound[v] = 1 / (1 + math.exp(-odds)) if AGAINST in v else 1.0
-        for j in range(len(accuracy)):
-            right = sum(n * (sound[v] if v[j] == FOR else 1 - sound[v]) for v, n in patterns if v[j] != ABSTAIN)
-            cast = sum(n for v, n in patterns if v[j] != ABSTAIN)
-            accuracy[j] = min(0.999, max(0.55, (right + 9) / (cast + 10)))
-        total = sum(n for _, n in patterns)
-        prior = min(0.9, max(0.5, sum(n * sound[v] for v, n in patterns) / max(total, 1)))
+            odds = math.log(share / (1 - share)) + sum(
+                math.log(s / u) if x == AGAINST else math.log((1 - s) / (1 - u))
+                for x, (s, u) in zip(v, rates) if x != ABSTAIN)
+            sound[v] = 1 / (1 + math.exp(-odds))
+
+        def rate(j: int, weight, assumed: float) -> float:
+            cast = [(n * weight(v), v[j] == AGAINST) for v, n in patterns if v[j] != ABSTAIN]
+            return (belief * assumed + sum(w for w, no in cast if no)) / (belief + sum(w for w, _ in cast))
+
+        rates = [(rate(j, lambda v: sound[v], AGAINST_SOUND), rate(j, lambda v: 1 - sound[v], AGAINST_UNSOUND))
+                 for j in range(len(rates))]
+        share = (belief * SOUND + sum(n * sound[v] for v, n in patterns)) / (belief * (1 + 1 / BELIEF))
     return sound
 
 

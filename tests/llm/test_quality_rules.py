@@ -50,3 +50,36 @@ def test_unsound_documents_are_rejected(spark):
     assert sum(r.kept != r.good for r in rows) == 0
     assert all(r.kept for r in q.judge(spark.createDataFrame(good, schema)).collect())
     assert q.judge(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_posterior_equals_plain_estimation():
+    """Every document by itself, instead of counts of vote patterns."""
+    rng = random.Random(2)
+    votes = [tuple(rng.choices((-1, 0, 1), weights=(8, 1, 2) if i % 5 == 0 else (1, 2, 8), k=4)) for i in range(400)]
+    share, against = q.SOUND, {(j, c): (q.AGAINST_UNSOUND, q.AGAINST_SOUND)[c] for j in range(4) for c in (0, 1)}
+    for _ in range(50):
+        p = []
+        for v in votes:
+            likely = [1 - share, share]
+            for c in (0, 1):
+                for j, x in enumerate(v):
+                    likely[c] *= {-1: against[j, c], 0: 1, 1: 1 - against[j, c]}[x]
+            p.append(likely[1] / sum(likely))
+        extra = q.BELIEF * len(votes)
+        for j, c in against:
+            mine = [(x if c else 1 - x, v[j]) for x, v in zip(p, votes) if v[j]]
+            start = (q.AGAINST_UNSOUND, q.AGAINST_SOUND)[c]
+            against[j, c] = (extra * start + sum(w for w, x in mine if x < 0)) / (extra + sum(w for w, _ in mine))
+        share = (extra * q.SOUND + sum(p)) / (extra + len(votes))
+    got = q.sound_probabilities(list(Counter(votes).items()))
+    assert all(abs(got[v] - x) < 1e-9 for v, x in zip(votes, p))
+    # Noisy as each vote is, nine in ten documents are told right.
+    assert sum((got[v] < 0.5) == (i % 5 == 0) for i, v in enumerate(votes)) > 360
+
+
+def test_posterior_overrules_a_strict_rule(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    rows = q.judge(docs).withColumn("votes", q.votes(q.RULES)).join(labels, "doc_id").where("NOT base_failed").collect()
+    wrong = sum(r.kept != (r.quality == 1) for r in rows)
+    wrong_if_all_must_pass = sum((q.AGAINST not in r.votes) != (r.quality == 1) for r in rows)
+    assert wrong < wrong_if_all_must_pass and wrong <= 0.002 * len(rows)
