@@ -9,8 +9,8 @@ is everything reachable by links. Candidates come from partition-and-enumerate s
    Each part is cut into three pieces, and each choice of two pieces gives a signature: a hash of the set's elements
    in them. One difference spoils one piece, so the two other pieces agree and the sets share that signature.
 
-Sets with a common signature meet in blocks of bounded size, where parity sketches, whose distance never exceeds the
-true one, rule out most pairs and exact counts decide the rest. Tasks return spanning links, never all pairs of a
+Sets with a common signature meet in blocks of bounded size. First only their sizes and parity sketches do, whose distance
+never exceeds the true one; texts are fetched for sets that still may have a partner, and exact counts decide. Tasks return spanning links, never all pairs of a
 group. Exact copies of a set are one node throughout, so they cost one comparison however many there are.
 """
 
@@ -124,12 +124,14 @@ def signatures(s: np.ndarray, bands: Bands) -> np.ndarray:
 
 
 def _sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n_shingles, node) per document; no node for an empty set."""
+    """(id, n_shingles, node, sketch) per document; no node for an empty set."""
     for batch in batches:
         sets = [shingle_set(text.as_py(), n) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(map(len, sets), pa.int64()),
-             pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())], ["id", "n_shingles", "node"])
+             pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+             pa.array([_sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+            ["id", "n_shingles", "node", "sketch"])
 
 
 def _sign(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +178,34 @@ def _sketch(s: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
+def _near(sketch: np.ndarray, size: np.ndarray, i: int, others: slice, percent: int) -> np.ndarray:
+    """Which of the other sets the sketches can't tell apart from set ``i``."""
+    apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+    return apart * (100 + percent) <= (size[others] + size[i]) * (100 - percent)
+
+
+def _border(sides: list[int]) -> int:
+    """Where the second of two blocks begins, 0 for a single one.
+
+    Within one block every pair is compared, between two blocks only pairs across them.
+    """
+    return sides.count(sides[0]) if sides and sides[0] != sides[-1] else 0
+
+
+def _candidates(percent: int, table: pa.Table) -> pa.Table:
+    """The rows of two blocks whose sketches leave them a possible partner."""
+    table = table.sort_by("side")
+    size, rows = table["n_shingles"].to_numpy(), table.num_rows
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(rows, -1)
+    border, kept = _border(table["side"].to_pylist()), np.zeros(rows, dtype=bool)
+    for i in range(border or rows):
+        others = slice(border or i + 1, rows)
+        near = _near(sketch, size, i, others, percent)
+        kept[others] |= near
+        kept[i] |= near.any()
+    return table.drop_columns(["sketch", "n_shingles"]).filter(pa.array(kept))
+
+
 def _link(n: int, percent: int, table: pa.Table) -> pa.Table:
     """(a, b): links that connect every similar pair of the two blocks in ``table``, directly or through others."""
     rows, have = [], set()
@@ -187,15 +217,13 @@ def _link(n: int, percent: int, table: pa.Table) -> pa.Table:
             rows.append((side, node, s))
     rows.sort(key=lambda r: r[:2])
     sides, nodes, sets = ([r[i] for r in rows] for i in range(3))
-    # Within one block every pair is compared, between two blocks only pairs across them.
-    border = sides.count(sides[0]) if rows and sides[0] != sides[-1] else 0
+    border = _border(sides)
     size = np.array([len(s) for s in sets], dtype=np.int64)
     sketch = np.stack([_sketch(s) for s in sets]) if rows else np.empty((0, SKETCH_BITS // 64), dtype=np.uint64)
     label, links = np.arange(len(rows)), []
     for i in range(border or len(rows)):
         others = slice(border or i + 1, len(rows))
-        apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-        may = (apart * (100 + percent) <= (size[others] + size[i]) * (100 - percent)) & (label[others] != label[i])
+        may = _near(sketch, size, i, others, percent) & (label[others] != label[i])
         for j in np.flatnonzero(may) + others.start:
             if label[j] == label[i]:
                 continue
@@ -214,23 +242,27 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     Repeated rows come back as often as they are given. Other columns are ignored. ``percent`` lies below 100.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sets = materialise(source.mapInArrow(lambda b: _sets(words, b), "id BIGINT, n_shingles BIGINT, node BIGINT"))
+    sets = materialise(source.mapInArrow(lambda b: _sets(words, b), "id BIGINT, n_shingles BIGINT, node BIGINT, sketch BINARY"))
     nodes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
 
     # Signatures take more room than the texts, so they go straight into the shuffle and aren't kept.
     met = materialise(source.mapInArrow(lambda b: _sign(words, percent, b), "signature BIGINT, node BIGINT")
                       .repartition("signature").sortWithinPartitions("signature", "node")
                       .mapInArrow(_meet, "`group` BIGINT, node BIGINT").distinct())
     members = materialise(met.unionByName(met.select("group", F.col("group").alias("node")).distinct())
-                          .join(nodes, "node"))
+                          .join(nodes.drop("sketch"), "node"))
     blocks = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = members.join(blocks, "group").select(
-        "group", "node", "id", own.alias("side"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = placed.join(source, "id").select(
-        "group", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"), "side", "node", "text")
+    placed = members.join(nodes.select("node", "sketch"), "node").join(blocks, "group").select(
+        "group", "node", "id", "n_shingles", "sketch", own.alias("side"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = placed.select("group", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"),
+                          "side", "node", "id", "n_shingles", "sketch")
+    near = materialise(dealt.groupBy("group", "lo", "hi").applyInArrow(
+        lambda t: _candidates(percent, t), "`group` BIGINT, lo BIGINT, hi BIGINT, side BIGINT, node BIGINT, id BIGINT"))
+    dealt = near.join(source, "id").select("group", "lo", "hi", "side", "node", "text")
     links = materialise(dealt.groupBy("group", "lo", "hi").applyInArrow(
         lambda t: _link(words, percent, t), "a BIGINT, b BIGINT"))
 
