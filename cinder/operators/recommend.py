@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cinder.operators import similarity as sim
 from cinder.session import materialise
 
+#: Candidates, counted once per rated item that points to them, that one task ranks.
+CANDIDATES_PER_TASK = 1 << 21
+
 
 def neighbours(ratings: DataFrame, k: int = 20, min_pairs: int = 3) -> DataFrame:
     """(item_id, neighbour_id, score): each item's k best-scoring partners with enough support, checkpointed.
@@ -45,16 +48,22 @@ def recommend(ratings: DataFrame, n: int = 10, k: int = 20, min_pairs: int = 3)
     Ranked by predicted rating, then support, both descending, then item id.
     """
     means = item_means(ratings)
-    history = user_item_means(ratings).join(means, "item_id")
-    nbrs = neighbours(ratings, k, min_pairs)
-    reach = history.join(nbrs, "item_id").select(
-        "user_id", F.col("neighbour_id").alias("cand"), "score", (F.col("r") - F.col("b")).alias("dev"))
+    nbrs = neighbours(ratings, k, min_pairs).join(means.withColumnRenamed("item_id", "neighbour_id"), "neighbour_id")
+    lists = nbrs.groupBy("item_id").agg(F.collect_list(F.struct(F.col("neighbour_id").alias("cand"), "score", "b")).alias("near"))
+    history = user_item_means(ratings).join(means, "item_id").join(lists, "item_id", "left")
+    # Rows move to their users with their item's list still in one piece; all later steps work there.
+    rated = F.struct(F.col("item_id").alias("cand"), F.lit(None).cast("double").alias("score"), F.col("b"))
+    dealt = history.select("user_id", "item_id", (F.col("r") - F.col("b")).alias("dev"), "b", "near").repartition(
+        ratings.count() * (k + 1) // CANDIDATES_PER_TASK + 1, "user_id")
+    reach = dealt.select("user_id", "dev", F.explode(F.concat(F.array(rated), F.coalesce("near", F.array()))).alias("c")).select(
+        "user_id", "dev", "c.*")
+    score = F.col("score")
+    # The user's own items come without a score.
     deviations = reach.groupBy("user_id", "cand").agg(
-        F.try_divide(F.sum(F.col("score") * F.col("dev")), F.sum(F.abs("score"))).alias("dev"),
-        F.count(F.lit(1)).alias("support"))
-    scored = deviations.join(means.select(F.col("item_id").alias("cand"), "b"), "cand").select(
+        F.try_divide(F.sum(score * F.col("dev")), F.sum(F.abs(score))).alias("dev"),
+        F.count(score).alias("support"), F.count(F.lit(1)).alias("rows"), F.first("b").alias("b"))
+    unrated = deviations.where(F.col("support") == F.col("rows")).select(
         "user_id", "cand", (F.col("b") + F.coalesce(F.col("dev"), F.lit(0.0))).alias("predicted"), "support")
-    unrated = scored.join(history.select("user_id", F.col("item_id").alias("cand")), ["user_id", "cand"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("predicted"), F.desc("support"), F.asc("cand"))
     ranked = unrated.withColumn("rank_no", F.row_number().over(w).cast("int")).where(F.col("rank_no") <= n)
     return ranked.select("user_id", "rank_no", F.col("cand").alias("item_id"), "predicted", "support")

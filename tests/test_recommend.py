@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 
@@ -73,3 +74,9 @@ def test_knn_rmse_is_scored(spark):
     row = ops.knn_holdout_rmse(split, k=3, min_pairs=1).first()
     assert row.n_test == split.where("split = 'test' AND rating IS NOT NULL").count()
     assert 0 <= row.n_knn <= row.n_test and row.rmse >= 0 and row.rmse_item_mean >= 0
+
+
+def test_candidates_move_once(spark):
+    plan = ops.recommend(_ratings(spark))._jdf.queryExecution().executedPlan().toString()
+    # Every later step finds a user's candidates where the user's ratings are.
+    assert "REPARTITION_BY_NUM" in plan and not re.search(r"Exchange hashpartitioning\((user_id#\d+L, )?cand#", plan)
