@@ -8,6 +8,8 @@ update is lost or applied twice. The current table is, per key, the row of the n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,15 @@ def _sink(table_dir: str):
     return write_batch
 
 
-def run_available(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "update") -> None:
-    """Process everything available now into the table, then stop; a later call resumes from the checkpoint."""
+def run_available(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "update",
+                  write_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process everything available now into the table, then stop; a later call resumes from the checkpoint.
+
+    ``write_batch`` takes each micro-batch and its id, which may come twice after a stop; by default it becomes a folder.
+    """
     query = (aggregate.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(_sink(table_dir))
+             .foreachBatch(write_batch or _sink(table_dir))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

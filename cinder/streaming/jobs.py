@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions import tenths_c_to_f, to_cents, words
+from cinder.plans.loading import latest_table, merge_latest_batch
 from cinder.session import job_dir
 from cinder.sources.tables import SCHEMAS, table_path
 from cinder.streaming.changelog import append_table, compact, current_table, read_stream, run_available
@@ -57,16 +58,17 @@ def latest_ratings_stream(spark: SparkSession, source: str, state: tuple[str, st
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """(user_id, item_id, rating, ts, seq, n_versions): each pair's rating with the newest (ts, seq).
 
-    Replays are dropped by seq in the state store, so a replay arriving again counts no new version; a late row
-    only wins if its (ts, seq) is larger.
+    Every micro-batch is merged into a keyed table on disk, so no state store has to hold a row per rating. Replays are
+    dropped by seq, so a replay arriving again counts no new version; a late row only wins if its (ts, seq) is larger.
     """
     rows = read_stream(spark, source, SCHEMAS["ratings"], max_files_per_trigger)
-    versions = rows.where(F.col("rating").isNotNull()).dropDuplicates(["seq"])
-    agg = versions.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("ts", "seq", "rating")).alias("_v"), F.count(F.lit(1)).alias("n_versions"))
-    flat = agg.select("user_id", "item_id", "_v.rating", "_v.ts", "_v.seq", "n_versions")
-    return _run(spark, "latest_ratings", source, flat, ["user_id", "item_id"],
-                "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, seq BIGINT, n_versions BIGINT", state)
+    table_dir, checkpoint = state or _dirs(spark, "latest_ratings_merged", source)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest_batch(batch.sparkSession, table_dir, f"{batch_id:012d}", batch)
+
+    run_available(rows, table_dir, checkpoint, "append", merge)
+    return latest_table(spark, table_dir)
 
 
 def daily_item_counts_stream(spark: SparkSession, source: str, state: tuple[str, str] | None = None,

@@ -142,3 +142,9 @@ def test_watermark_drops_rows_behind_it(spark, tmp_path):
     hours = sorted((r.window_start.hour if r.window_start.tzinfo is None else r.window_start.hour, r.n)
                    for r in got.collect())
     assert hours == [(10, 1), (11, 1), (12, 1)]
+
+
+def test_latest_ratings_keep_no_state_store(spark, sf001, tmp_path):
+    state = (str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert jobs.latest_ratings_stream(spark, f"{sf001}/ratings.parquet", state=state).count()
+    assert "offsets" in os.listdir(state[1]) and "state" not in os.listdir(state[1])
