@@ -44,7 +44,7 @@ def agreement(a: Column, b: Column) -> Column:
 
 
 def candidate_groups(groups: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """(ga, gb): all pairs of twin groups (ga < gb) that share an LSH bucket.
+    """(ga, gb, shared): all pairs of twin groups (ga < gb) that share LSH buckets, and how many they share.
 
     ``groups`` holds (gid, sig) with one row per distinct signature.
     """
@@ -52,7 +52,21 @@ def candidate_groups(groups: DataFrame, bands: int = BANDS, rows: int = ROWS_PER
     key = F.xxhash64("band", F.slice("sig", F.col("band") * rows + 1, F.lit(rows)))
     # Groups of a bucket pair up like the items of a user do.
     members = materialise(banded.select(key.alias("user_id"), F.col("gid").alias("item_id")))
-    return pairs_within_user(members, {}, {}).select(F.col("item_a").alias("ga"), F.col("item_b").alias("gb")).distinct()
+    pairs = pairs_within_user(members, {}, {}).select(F.col("item_a").alias("ga"), F.col("item_b").alias("gb"))
+    return pairs.groupBy("ga", "gb").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def estimates(groups: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """(ga, gb, est): the candidates' :func:`agreement`.
+
+    With one row per band, two groups share a bucket for each position that agrees, so no signature has to move.
+    """
+    pairs = candidate_groups(groups, bands, rows)
+    if rows == 1:
+        return pairs.select("ga", "gb", (F.col("shared") / bands).alias("est"))
+    return (pairs.join(groups.select(F.col("gid").alias("ga"), F.col("sig").alias("sa")), "ga")
+            .join(groups.select(F.col("gid").alias("gb"), F.col("sig").alias("sb")), "gb")
+            .select("ga", "gb", agreement(F.col("sa"), F.col("sb")).alias("est")))
 
 
 def approx_neighbours(ratings: DataFrame, k: int = 10, bands: int = BANDS,
@@ -68,11 +82,8 @@ def approx_neighbours(ratings: DataFrame, k: int = 10, bands: int = BANDS,
     by_id = Window.partitionBy("gid").orderBy("item_id")
     heads = (sigs.select("gid", "item_id", F.row_number().over(by_id).alias("_h"))
              .where(F.col("_h") <= k + 1).drop("_h"))
-    pairs = candidate_groups(groups, bands, rows)
-    g = groups.select("gid", "sig")
-    scored = (pairs.join(g.select(F.col("gid").alias("ga"), F.col("sig").alias("sa")), "ga")
-              .join(g.select(F.col("gid").alias("gb"), F.col("sig").alias("sb")), "gb")
-              .select("ga", "gb", agreement(F.col("sa"), F.col("sb")).alias("est")))
+    # Both directions read the estimates, which are small beside the buckets behind them.
+    scored = materialise(estimates(groups, bands, rows))
     both = scored.unionByName(scored.select(F.col("gb").alias("ga"), F.col("ga").alias("gb"), "est"))
     from_others = both.join(heads.select(F.col("gid").alias("gb"), F.col("item_id").alias("other")), "gb").select(
         F.col("ga").alias("gid"), "other", "est")

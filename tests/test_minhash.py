@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.operators import minhash, similarity
 
@@ -59,3 +60,12 @@ def test_estimate_tracks_jaccard(spark):
     a, b = sigs[0], sigs[1]
     est = sum(1 for x, y in zip(a, b) if x == y) / len(a)
     assert abs(est - exact[(0, 1)]) < 0.15
+
+
+def test_estimates_equal_the_agreement_of_signatures(spark):
+    groups = minhash.signatures(_clustered(spark), 16).select(F.xxhash64("sig").alias("gid"), "sig").dropDuplicates(["gid"])
+    found = minhash.estimates(groups, 16, 1)
+    assert "sig#" not in found._jdf.queryExecution().executedPlan().toString()
+    sigs = {r.gid: r.sig for r in groups.collect()}
+    share = {(a, b): sum(map(int.__eq__, sigs[a], sigs[b])) / 16 for a in sigs for b in sigs if a < b}
+    assert {(r.ga, r.gb): r.est for r in found.collect()} == {p: s for p, s in share.items() if s}
