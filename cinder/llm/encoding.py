@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Adjacent blanks of any kind, or a blank at either end.
-IRREGULAR = r"\s\s|\A\s|\s\Z"
+#: Adjacent blanks of any kind, or one at the end. Python searches a pattern faster if it has a single beginning.
+IRREGULAR = re.compile(r"\s(?:\s|\Z)")
 #: Bytes that a remembered piece takes besides its text and ids, about.
 OVERHEAD = 150
 
@@ -35,7 +35,7 @@ class PieceEncoder:
     def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]], opens_piece: np.ndarray, joint: str,
                  special: Iterable[str] = (), room: int = 24 << 20):
         self.encode_batch, self.opens_piece, self.joint = encode_batch, opens_piece, joint
-        self.irregular = re.compile("|".join([IRREGULAR, *map(re.escape, special)]))
+        self.special = list(special)
         self.room, self.taken = room, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -43,7 +43,10 @@ class PieceEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, dtype="<u4").tobytes() for ids in self.encode_batch(texts)]
 
-    def _learn(self, pieces: list[str], run: int = 2000) -> None:
+    def _irregular(self, text: str) -> bool:
+        return text[:1].isspace() or IRREGULAR.search(text) is not None or any(s in text for s in self.special)
+
+    def _learn(self, pieces: list[str], run: int = 300) -> None:
         """Encode new pieces in long runs, and cut the ids where a word marker opens the next piece."""
         runs = [pieces[i:i + run] for i in range(0, len(pieces), run)]
         for part, ids in zip(runs, self.encode_batch([self.joint + " ".join(r) for r in runs])):
@@ -59,7 +62,7 @@ class PieceEncoder:
         """One byte string of ids per text; NULL and empty texts have none."""
         texts = [t or "" for t in texts]
         out: list[bytes] = [b""] * len(texts)
-        whole = [i for i, t in enumerate(texts) if self.irregular.search(t)]
+        whole = [i for i, t in enumerate(texts) if self._irregular(t)]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
         skip = set(whole)
@@ -72,8 +75,8 @@ class PieceEncoder:
         again = new.intersection(self.older)
         self.known.update((p, self.older[p]) for p in again)
         self._learn(list(new - again))
-        self.taken += sum(len(p) + len(self.known[p]) + OVERHEAD for p in new)
         look = self.known.__getitem__
+        self.taken += sum(map(len, new)) + sum(map(len, map(look, new))) + OVERHEAD * len(new)
         for i, pieces in split.items():
             out[i] = head_ids[pieces[0]] + b"".join(map(look, pieces[1:]))
         return out
