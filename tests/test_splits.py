@@ -56,3 +56,19 @@ def test_copies_of_one_position_spread(spark):
     df = spark.createDataFrame(copies, "user_id long, item_id long, rating double, ts long, seq long")
     folds = [r.fold for r in ops.assign_folds(df, 5).orderBy("seq", "fold").collect()]
     assert sorted(folds) == folds and [folds.count(f) for f in range(1, 6)] == [11, 11, 10, 11, 10]
+
+
+@pytest.mark.parametrize("job,n", [(jobs.write_fold_files, 10), (jobs.write_holdout_sets, 4)])
+def test_files_are_sorted_and_rows_moved_once(spark, sf001, tmp_path, job, n):
+    job(spark, sf001, out_dir=str(tmp_path))
+    folders = [f for f in tmp_path.glob("version-*/*/*") if f.is_dir()]
+    assert len(folders) == n
+    for folder in folders:
+        lines = [line.split("\t") for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+        keys = [(int(f[0]), int(f[1])) for f in lines]
+        assert keys and keys == sorted(keys) and {len(f) for f in lines} == {4}
+
+
+def test_rows_are_sorted_before_they_are_repeated(spark):
+    plan = ops.kfold_sets(_log(spark), 5, ["user_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort")
