@@ -25,6 +25,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Texts per task that are also encoded by SentencePiece itself.
 CHECKED = 8
+#: Bytes of text that a task encodes at a time.
+BATCH_BYTES = 1 << 20
 
 
 def parse(model: bytes):
@@ -106,7 +108,7 @@ class Codec:
 
 @functools.lru_cache(maxsize=1)
 def codec(model: bytes) -> Codec:
-    """The codec of a model; a Python worker keeps it for its later tasks."""
+    """The codec of a model; a Python worker keeps it for its later tasks, without the pieces that it remembered."""
     return Codec(model)
 
 
@@ -118,7 +120,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, checked = codec(model), False
-        for batch in by_size(batches, 1):
+        for batch in by_size(batches, 1, BATCH_BYTES):
             texts = batch.column(1).to_pylist()
             if not checked:
                 own.check(texts[:CHECKED])
@@ -131,6 +133,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
                 [batch.column(0), pa.array(np.diff(ends).astype(np.int64)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(exact, pa.bool_())],
                 ["id", "n_tokens", "ids", "exact"])
+        own.encoder.forget()
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
