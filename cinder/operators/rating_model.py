@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.operators.splits import global_ordinal
@@ -49,24 +49,24 @@ class RatingModel:
         return joined.select(*pairs.columns, predicted.alias("predicted"))
 
 
-def _effects(pairs: DataFrame, mean: float, key: str, damping: float, other: str, others: DataFrame | None) -> DataFrame:
-    """(key, effect): the damped mean of what ``mean`` and the other side's effects leave of the ratings."""
-    known: Column = F.lit(mean)
-    if others is not None:
-        pairs = pairs.join(others, other)
-        known = known + F.col("effect")
-    return pairs.groupBy(key).agg((F.sum(F.col("total") - F.col("n") * known) / (F.sum("n") + damping)).alias("effect"))
+def _effect(total: Column, n: Column, damping: float) -> Column:
+    """A damped mean of what is left of ``n`` ratings that add up to ``total``."""
+    return total / (n + damping)
 
 
-def _factors(pairs: DataFrame, mean: float, items: DataFrame, users: DataFrame, rank: int, penalty: float,
-             rounds: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """``items`` and ``users`` plus their latent ``factors``, fitted to what the effects leave over."""
+def _factors(pairs: DataFrame, mean: float, items: DataFrame, rank: int, penalty: float, rounds: int,
+             seed: int) -> tuple[DataFrame, DataFrame]:
+    """``items`` plus latent ``factors``, and the users' effects and factors, each fitted to what those before leave over."""
     numbered = lambda t, key: global_ordinal(t, [key], out="number").withColumn("number", F.col("number").cast("int"))
-    items, users = numbered(items, "item_id"), numbered(users, "user_id")
-    side = lambda t, key, p: t.select(key, F.col("effect").alias(f"{p}_effect"), F.col("number").alias(p))
-    rest = F.col("total") / F.col("n") - mean - F.col("i_effect") - F.col("u_effect")
-    left = pairs.join(side(items, "item_id", "i"), "item_id").join(side(users, "user_id", "u"), "user_id").select(
-        "u", "i", rest.cast("float").alias("rest"))
+    items = numbered(items, "item_id")
+    # The pairs meet the items once, for the users' effects as well as for the factors.
+    rated = materialise(pairs.select("user_id", "item_id", "total", "n").join(items, "item_id").select(
+        "user_id", F.col("number").alias("i"), "n", (F.col("total") / F.col("n") - mean - F.col("effect")).alias("rest")))
+    users = numbered(rated.groupBy("user_id").agg(
+        _effect(F.sum(F.col("rest") * F.col("n")), F.sum("n"), USER_DAMPING).alias("effect")), "user_id")
+    # Alternating least squares reads its input more than once.
+    left = materialise(rated.select("user_id", "i", "rest").join(users, "user_id").select(
+        F.col("number").alias("u"), "i", (F.col("rest") - F.col("effect")).cast("float").alias("rest")))
     found = ALS(rank=rank, regParam=penalty, maxIter=rounds, seed=seed, userCol="u", itemCol="i", ratingCol="rest").fit(left)
     with_factors = lambda t, key, f: t.join(f.select(F.col("id").alias("number"), F.col("features").alias("factors")),
                                             "number", "left").select(key, "effect", "factors")
@@ -81,16 +81,19 @@ def fit(ratings: DataFrame, rank: int = 8, penalty: float = 0.5, rounds: int = 5
     """
     spark = ratings.sparkSession
     finite = ratings.where(F.abs("rating") < float("inf"))
-    pairs = materialise(finite.groupBy("user_id", "item_id").agg(
-        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n")))
-    mean = pairs.agg(F.sum("total") / F.sum("n")).first()[0]
-    items = _effects(pairs, mean or 0.0, "item_id", ITEM_DAMPING, "user_id", None)
-    users = _effects(pairs, mean or 0.0, "user_id", USER_DAMPING, "item_id", items)
-    items = materialise(_effects(pairs, mean or 0.0, "item_id", ITEM_DAMPING, "user_id", users))
-    users = _effects(pairs, mean or 0.0, "user_id", USER_DAMPING, "item_id", items)
+    mean = finite.agg(F.avg("rating")).first()[0]
+    n = F.count(F.lit(1))
+    first = finite.groupBy("item_id").agg(_effect(F.sum("rating") - n * (mean or 0.0), n, ITEM_DAMPING).alias("item_effect"))
+    # Dealt out by item, the ratings are summed and meet their items' first effects without moving again.
+    pairs = materialise(finite.repartition("item_id").groupBy("user_id", "item_id").agg(
+        F.sum("rating").alias("total"), n.alias("n")).join(first, "item_id"))
+    of_user, rest = Window.partitionBy("user_id"), F.col("total") - F.col("n") * (mean or 0.0)
+    user_effect = _effect(F.sum(rest - F.col("n") * F.col("item_effect")).over(of_user), F.sum("n").over(of_user), USER_DAMPING)
+    items = materialise(pairs.select("item_id", "n", (rest - F.col("n") * user_effect).alias("rest")).groupBy("item_id").agg(
+        _effect(F.sum("rest"), F.sum("n"), ITEM_DAMPING).alias("effect")))
     if mean is None:
         none = F.lit(None).cast("array<float>").alias("factors")
-        items, users = items.select("*", none), users.select("*", none)
+        items, users = items.select("*", none), pairs.select("user_id", F.lit(0.0).alias("effect"), none)
     else:
-        items, users = _factors(pairs, mean, items, users, rank, penalty, rounds, seed)
+        items, users = _factors(pairs, mean, items, rank, penalty, rounds, seed)
     return RatingModel(spark.createDataFrame([(mean or 0.0,)], "mean DOUBLE"), items, users)

@@ -31,7 +31,8 @@ def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def train_rating_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predictions for each user's 11th to 20th ratings, from a saved model that learned from all their other ratings."""
-    split = splits.holdout_split(ratings_table(spark, tables_dir), 11, 20).where(F.col("rating").isNotNull())
+    ratings = ratings_table(spark, tables_dir).select("user_id", "item_id", "rating", "seq")
+    split = splits.holdout_split(ratings, 11, 20).where(F.col("rating").isNotNull())
     learned = rating_model.fit(split.where(F.col("split") == "base"))
     snapshot = learned.save(model_dir or output_dir(spark, "rating_model", tables_dir))
     held_out = split.where(F.col("split") == "test").select("user_id", "item_id", "rating", "seq")

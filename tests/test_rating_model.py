@@ -68,3 +68,18 @@ def test_factors_find_taste_that_effects_miss(spark):
 def test_no_usable_ratings(spark):
     rows = spark.createDataFrame([(1, 2, None), (1, 3, float("nan"))], "user_id long, item_id long, rating double")
     assert [r.predicted for r in rating_model.fit(rows).predict(rows).collect()] == [0.0, 0.0]
+
+
+def test_factors_read_kept_ratings(spark, monkeypatch):
+    plans = []
+
+    class Watched(rating_model.ALS):
+        def fit(self, dataset, params=None):
+            plans.append(dataset._jdf.queryExecution().executedPlan().toString())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(rating_model, "ALS", Watched)
+    rows = [(u, i, float(1 + (u + i) % 5)) for u in range(6) for i in range(5)]
+    rating_model.fit(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2)
+    # Reading them again must not join and shuffle all ratings anew.
+    assert len(plans) == 1 and "Join" not in plans[0] and "Exchange" not in plans[0]
