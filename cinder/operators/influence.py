@@ -58,8 +58,8 @@ def node_influence(spark: SparkSession, edge_counts: DataFrame, nodes: DataFrame
     are loosely linked. The absolute errors of the result sum to at most ``tolerance``: those of a round are at most
     ``damping / (1 - damping)`` times what it changed. Rerunning with the same store resumes after the last complete round.
 
-    Edges are shuffled once, by source, and stay so for all rounds; a round shuffles only one row per node and what the
-    partial sums leave. Per round one row of sums reaches Spark's driver.
+    Edges are shuffled and sorted once, by source, and stay so for all rounds; a round shuffles only one row per node and what
+    the partial sums leave. Per round one row of sums reaches Spark's driver.
     """
     if store.last() is None:
         store.write(0, {"nodes": _start(edge_counts, nodes)})
@@ -67,7 +67,7 @@ def node_influence(spark: SparkSession, edge_counts: DataFrame, nodes: DataFrame
     part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1)))
     placed = edge_counts.join(split, "src", "left").select("src", "dst", "n_listed", part.alias("part"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = placed.repartition(partitions, "src", "part").persist(StorageLevel.DISK_ONLY)
+    edges = placed.repartition(partitions, "src", "part").sortWithinPartitions("src", "part").persist(StorageLevel.DISK_ONLY)
     try:
         while not store.is_done():
             r = store.last()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.operators import influence
 from cinder.plans import graph as jobs
@@ -69,3 +71,22 @@ def test_graph_without_edges(spark, tmp_path):
     assert sorted(map(tuple, alone.collect())) == [(4, 0.5), (5, 0.5)]
     empty = influence.node_influence(spark, none, nodes.limit(0), RoundStore(spark, f"{tmp_path}/empty"))
     assert empty.count() == 0
+
+
+def test_rounds_leave_edges_in_order(spark, tmp_path):
+    plans = []
+
+    class Watched(RoundStore):
+        def write(self, r, frames):
+            plans.append(frames["nodes"]._jdf.queryExecution().executedPlan().toString())
+            super().write(r, frames)
+
+    edges = spark.createDataFrame(EDGES, "src long, dst long, n_listed long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        influence.node_influence(spark, edges, edges.select(F.col("src").alias("node_id")), Watched(spark, f"{tmp_path}/w"), tolerance=0.1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above = [re.findall(r"(\w+)[^\n]*\n(?:[^\n]*Filter[^\n]*\n)?[^\n]*InMemoryTableScan", p) for p in plans[1:]]
+    assert above and all(found and "Sort" not in found for found in above)
