@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 
 #: Adjacent blanks of any kind, or one at the end. Python searches a pattern faster if it has a single beginning.
 IRREGULAR = re.compile(r"\s(?:\s|\Z)")
+#: A Latin letter and a mark after it (in RE2's syntax); byte-level tokenizers always split between them.
+WORD_END = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])([!-/:-@\[-`{-~])"
 #: Bytes that a remembered piece takes besides its text and ids, about.
 OVERHEAD = 150
 
@@ -63,14 +65,18 @@ class PieceEncoder:
             raw, ends = flat.tobytes(), [*(cuts[1:] * 4).tolist(), len(flat) * 4]
             self.known.update(zip(part, (raw[a:b] for a, b in zip((cuts * 4).tolist(), ends))))
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """One byte string of ids per text; NULL and empty texts have none."""
-        texts = [t or "" for t in texts]
+    def _encode_irregular(self, texts: list[str]) -> tuple[list[bytes], set[int]]:
+        """(ids by text, empty for regular ones; which texts are irregular)."""
         out: list[bytes] = [b""] * len(texts)
         whole = [i for i, t in enumerate(texts) if self._irregular(t)]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
-        skip = set(whole)
+        return out, set(whole)
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """One byte string of ids per text; NULL and empty texts have none."""
+        texts = [t or "" for t in texts]
+        out, skip = self._encode_irregular(texts)
         split = {i: t.split(" ") for i, t in enumerate(texts) if t and i not in skip}
         heads = list({p[0] for p in split.values()})
         head_ids = dict(zip(heads, self._ids(heads)))
@@ -87,6 +93,62 @@ class PieceEncoder:
         return out
 
 
+class BulkEncoder(PieceEncoder):
+    """Encode many megabytes of text at a time for a byte-level tokenizer, without a Python object per word.
+
+    Arrow splits the texts, finds the distinct words and puts their ids together again. Marks and line breaks behind a
+    word count as pieces of their own. Nothing is remembered from batch to batch.
+    """
+
+    def _words(self, words: pa.StringArray, run: int = 300) -> pa.LargeBinaryArray:
+        """The ids of distinct words, each after a space."""
+        starts = np.append(np.arange(0, len(words), run), len(words))
+        runs = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words), " ").to_pylist()
+        ids = [np.array(i, dtype="<u4") for i in self.encode_batch([" " + r for r in runs])]
+        opening = [np.flatnonzero(self.opens_piece[i]) for i in ids]
+        if [len(o) for o in opening] != np.diff(starts).tolist():
+            return pa.array(self._ids([" " + w for w in words.to_pylist()]), pa.large_binary())
+        before = np.cumsum([0] + [len(i) for i in ids])
+        ends = np.concatenate([*(o + b for o, b in zip(opening, before)), before[-1:]]) * 4
+        return _binary(ends, pa.py_buffer(np.concatenate([*ids, np.empty(0, "<u4")])))
+
+    def _pieces(self, pieces: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct pieces, each after a space. No piece holds a space, so spaces mark where it is split."""
+        parts = pc.replace_substring(pc.replace_substring_regex(pieces, WORD_END, r"\1 \2"), "\n", " \n ")
+        parts = pc.split_pattern(parts, " ")
+        first = np.zeros(len(parts.values), dtype=bool)
+        first[parts.offsets.to_numpy()[:-1]] = True
+        words, others = (parts.values.filter(pa.array(which)).dictionary_encode() for which in (first, ~first))
+        which = np.empty(len(first), dtype=np.int64)
+        which[first], which[~first] = words.indices, others.indices.to_numpy() + len(words.dictionary)
+        ids = [self._words(words.dictionary), pa.array(self._ids(others.dictionary.to_pylist()), pa.large_binary())]
+        return _joined(pa.concat_arrays(ids), pa.array(which), parts.offsets)
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        texts = [t or "" for t in texts]
+        out, skip = self._encode_irregular(texts)
+        split = {i: t.partition(" ") for i, t in enumerate(texts) if t and i not in skip}
+        heads = self._ids([head for head, _, _ in split.values()])
+        lists = pc.split_pattern(pa.array([rest or None for _, _, rest in split.values()], pa.string()), " ")
+        pieces = lists.flatten().dictionary_encode()
+        for i, head, ids in zip(split, heads, _joined(self._pieces(pieces.dictionary), pieces.indices, lists.offsets)):
+            out[i] = head + ids.as_py()
+        return out
+
+
+def _binary(ends: np.ndarray, data: pa.Buffer) -> pa.LargeBinaryArray:
+    """Byte strings that lie one after another in ``data``, cut at ``ends``."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1,
+                                            [None, pa.py_buffer(ends.astype(np.int64)), data])
+
+
+def _joined(values: pa.LargeBinaryArray, which: pa.Array, offsets: pa.Array) -> pa.LargeBinaryArray:
+    """``values[which]``, with those between two offsets joined into one."""
+    found = values.take(which)
+    _, ends, data = found.buffers()
+    return _binary(np.frombuffer(ends, np.int64)[offsets.to_numpy()], data)
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut where a column's texts pass another ``most`` bytes; split into pieces, texts take far more room."""
     for batch in batches:
@@ -104,7 +166,8 @@ def threaded_batches(tokenizer) -> Callable[[list[str]], list[list[int]]]:
 
 
 @functools.lru_cache(maxsize=1)
-def byte_level_encoder(tokenizer_json: str, special_as_text: bool = False) -> PieceEncoder:
+def byte_level_encoder(tokenizer_json: str, special_as_text: bool = False,
+                       kind: type[PieceEncoder] = PieceEncoder) -> PieceEncoder:
     """An encoder for a byte-level BPE tokenizer file.
 
     A special token written in a text gets its own id, as the library has it, or with ``special_as_text`` those of
@@ -115,7 +178,7 @@ def byte_level_encoder(tokenizer_json: str, special_as_text: bool = False) -> Pi
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = special_as_text
     special = [] if special_as_text else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return PieceEncoder(threaded_batches(tokenizer), opening_tokens(tokenizer, "\u0120"), joint=" ", special=special)
+    return kind(threaded_batches(tokenizer), opening_tokens(tokenizer, "\u0120"), joint=" ", special=special)
 
 
 def byte_level_alphabet() -> dict[str, int]:

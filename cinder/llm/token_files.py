@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from cinder.llm import shared_files, simple8b
 from cinder.llm.common import materialise, read
-from cinder.llm.encoding import by_size, byte_level_encoder, read_text, tokenizer_path
+from cinder.llm.encoding import BulkEncoder, by_size, byte_level_encoder, read_text, tokenizer_path
 
 MARK = b"S8BTOK1\n"
 #: Ids packed or unpacked at a time; a multiple of the block size.
 CHUNK = 1024 * simple8b.BLOCK
+#: Bytes of text that a task encodes at a time; the more, the fewer words are encoded again.
+BATCH_BYTES = 16 << 20
 
 
 class Writer:
@@ -101,8 +103,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int = 0, id_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = path = None
-        encoder = byte_level_encoder(tokenizer_json)
-        for batch in by_size(batches, 1):
+        encoder = byte_level_encoder(tokenizer_json, kind=BulkEncoder)
+        for batch in by_size(batches, 1, BATCH_BYTES):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                 if writer is None:
                     path, stream = shared_files.create(folder, ".tokens")

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cinder.llm import simple8b, token_files
-from cinder.llm.encoding import byte_level_encoder, read_text, tokenizer_path
+from cinder.llm.encoding import BulkEncoder, byte_level_encoder, read_text, tokenizer_path
 
 ODD = [None, "", " ", "a", "a  b", "a   b ", "\n\n x", "x\n \nw", "don't stop", "<|endoftext|> 12 ä  b", "\U0001f600 é"]
 
@@ -41,6 +41,21 @@ def test_pieces_encode_like_whole_texts(special_as_text):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_bulk_encoding_encodes_each_word_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    source = read_text(tokenizer_path("byte_bpe_50k.json"))
+    encoder, plain = byte_level_encoder(source, kind=BulkEncoder), Tokenizer.from_str(source)
+    texts = ODD + ["it's a. b, c\nd.\nE x_y Ünï. ß! 中文. 12. a's\n(b) d'll, \u00b2. \u0301. a\tb \x00 \u00a0x", "x y", "x. y.", "é"]
+    texts += [" ".join(f"w{i % 97}.{i % 89}, Straße{"!.,;"[i % 4]}" for i in range(k, 2000)) for k in range(9)]
+    given, batch = [], encoder.encode_batch
+    monkeypatch.setattr(encoder, "encode_batch", lambda part: given.extend(part) or batch(part))
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    words = " ".join(given).split()
+    assert words.count("Straße") == 1 and "Straße!" not in words
+
+
 @pytest.mark.parametrize("chunk", [1, 1024])
 def test_files_hold_every_document_in_order(spark, tmp_path, monkeypatch, chunk):
     from tokenizers import Tokenizer
